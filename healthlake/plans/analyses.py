@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from healthlake import schema as S
 from healthlake.functions import not_in_codes
 from healthlake.operators.relational import pair_average, pair_moments, pair_stddev, sample_stddev_of
-from healthlake.plans.inputs import cleansed
+from healthlake.plans.inputs import cleansed, cleansed_sql
 
 MEASURE = "SMOKDAY2"
 AVERAGE = "AVERAGE_SMOKDAY2"
@@ -142,6 +142,49 @@ def smoking_by_sex_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# -- the same results as brute-force SQL over the extract tables ------------------
+def _pairs_sql(answers: S.Entity, group: str, keep: str, states=(S.HOME_STATE,), agg: str = "avg",
+               alias: str = AVERAGE) -> str:
+    return f"""
+WITH a AS ({cleansed_sql(answers, states)}),
+     t AS ({cleansed_sql(S.TOBACCO_USE, states)})
+SELECT a.{group}, {agg}(t.SMOKDAY2) AS {alias}
+FROM a JOIN t ON a._STATE = t._STATE AND a.SEQNO = t.SEQNO
+WHERE {keep}
+GROUP BY a.{group}"""
+
+
+SMOKING_BY_GENERAL_HEALTH_SQL = _pairs_sql(S.HEALTH_STATUS, "GENHLTH", "a.GENHLTH NOT IN (7, 9)") + "\nORDER BY 1"
+SMOKING_BY_PHYSICAL_HEALTH_SQL = (
+    _pairs_sql(S.HEALTH_STATUS, "PHYSHLTH", "a.PHYSHLTH NOT IN (77, 88, 99)") + "\nORDER BY 1 LIMIT 12"
+)
+SMOKING_BY_MENTAL_HEALTH_SQL = (
+    _pairs_sql(S.HEALTH_STATUS, "MENTHLTH", "a.MENTHLTH NOT IN (77, 88, 99)") + "\nORDER BY 1 LIMIT 12"
+)
+SMOKING_BY_EDUCATION_SQL = _pairs_sql(S.DEMOGRAPHIC, "EDUCA", "TRUE") + "\nHAVING a.EDUCA <> 9 ORDER BY 1"
+SMOKING_SPREAD_BY_EDUCATION_SQL = (
+    _pairs_sql(S.DEMOGRAPHIC, "EDUCA", "TRUE", agg="stddev_samp", alias="STANDARD_DEVIATION_SMOKDAY2")
+    + "\nHAVING a.EDUCA NOT IN (9, 0) ORDER BY 2 NULLS FIRST"
+)
+SMOKING_BY_CHILDREN_SQL = _pairs_sql(S.DEMOGRAPHIC, "CHILDREN", "a.CHILDREN NOT IN (88, 99)") + "\nORDER BY 2"
+
+SMOKING_BY_GENERAL_HEALTH_BY_STATE_SQL = f"""
+WITH a AS ({cleansed_sql(S.HEALTH_STATUS)}),
+     t AS ({cleansed_sql(S.TOBACCO_USE)})
+SELECT a._STATE, a.GENHLTH, count(*) AS PAIRS, avg(t.SMOKDAY2) AS AVERAGE_SMOKDAY2
+FROM a JOIN t ON a._STATE = t._STATE AND a.SEQNO = t.SEQNO
+WHERE a.GENHLTH NOT IN (7, 9)
+GROUP BY a._STATE, a.GENHLTH"""
+
+SMOKING_BY_SEX_BY_STATE_SQL = f"""
+WITH d AS ({cleansed_sql(S.DEMOGRAPHIC)}),
+     t AS ({cleansed_sql(S.TOBACCO_USE)})
+SELECT t._STATE, s.SEX, count(*) AS "ROWS", avg(t.SMOKDAY2) AS AVERAGE_SMOKDAY2
+FROM t JOIN (SELECT DISTINCT _STATE, SEQNO, SEX FROM d WHERE SEX IN (1, 2)) s
+  ON t._STATE = s._STATE AND t.SEQNO = s.SEQNO
+GROUP BY t._STATE, s.SEX"""
+
+
 __all__ = [
     "average_smoking_by",
     "sample_stddev_of",

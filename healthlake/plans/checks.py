@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from healthlake import schema as S
 from healthlake.operators import quality as Q
-from healthlake.plans.inputs import cleansed, modelled
+from healthlake.plans.inputs import cleansed, cleansed_sql, modelled, modelled_sql
 from healthlake.sources.extracts import read_codebook, read_raw_extract
 
 
@@ -59,3 +59,117 @@ def domain_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def conflicting_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Respondents with more than one different answer row in an entity."""
     return Q.conflicting_duplicates({e.name: modelled(spark, source_dir, e) for e in S.ANSWER_ENTITIES})
+
+
+# -- the same results as SQL over the extract tables --------------------------------
+def _staging_key_sql(year: int) -> str:
+    rows = []
+    for label, cols in Q.STAGING_KEY_CANDIDATES.items():
+        present = " AND ".join(f"{c} IS NOT NULL" for c in cols)
+        rows.append(
+            f"SELECT CAST({year} AS BIGINT) AS YEAR, '{label}' AS CANDIDATE, "
+            f"(SELECT count(*) FROM survey_{year}) AS ROW_COUNT, "
+            f"(SELECT count(*) FROM survey_{year} WHERE {present}) AS NON_NULL, "
+            f"(SELECT count(*) FROM (SELECT DISTINCT {', '.join(cols)} FROM survey_{year} WHERE {present})) "
+            f"AS DISTINCT_COUNT"
+        )
+    return "\nUNION ALL\n".join(rows)
+
+
+STAGING_KEY_CHECKS_SQL = (
+    "SELECT *, NON_NULL = ROW_COUNT AND DISTINCT_COUNT = ROW_COUNT AS IS_KEY FROM ("
+    + "\nUNION ALL\n".join(_staging_key_sql(y) for y in S.STAGED_YEARS)
+    + ")"
+)
+
+
+def _model_key_sql(entity: S.Entity) -> str:
+    src = modelled_sql(entity)
+    return (
+        f"SELECT '{entity.name}' AS ENTITY, (SELECT count(*) FROM ({src})) AS ROW_COUNT, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT _STATE, SEQNO FROM ({src}) "
+        f"WHERE _STATE IS NOT NULL AND SEQNO IS NOT NULL)) AS DISTINCT_KEYS, "
+        f"(SELECT count(*) FROM ({src}) WHERE _STATE IS NULL OR SEQNO IS NULL) AS NULL_KEYS"
+    )
+
+
+MODEL_KEY_CHECKS_SQL = (
+    "SELECT *, ROW_COUNT = DISTINCT_KEYS AND NULL_KEYS = 0 AS IS_KEY FROM ("
+    + "\nUNION ALL\n".join(_model_key_sql(e) for e in S.ENTITIES)
+    + ")"
+)
+
+
+def _foreign_key_sql(child: S.Entity) -> str:
+    parent = cleansed_sql(S.DEMOGRAPHIC)
+    src = cleansed_sql(child)
+    return (
+        f"SELECT '{child.name}' AS CHILD, (SELECT count(*) FROM ({src})) AS CHILD_ROWS, "
+        f"(SELECT count(*) FROM ({src}) c JOIN ({parent}) p ON c._STATE = p._STATE AND c.SEQNO = p.SEQNO) "
+        f"AS MATCHED_PAIRS, "
+        f"(SELECT count(*) FROM ({src}) c WHERE NOT EXISTS (SELECT 1 FROM ({parent}) p "
+        f"WHERE c._STATE = p._STATE AND c.SEQNO = p.SEQNO)) AS ORPHAN_ROWS"
+    )
+
+
+FOREIGN_KEY_CHECK_SQL = "\nUNION ALL\n".join(_foreign_key_sql(e) for e in S.ANSWER_ENTITIES[1:])
+
+NULL_KEY_PROBE_SQL = "\nUNION ALL\n".join(
+    f"SELECT CAST({y} AS BIGINT) AS YEAR, '{c}' AS COLUMN_NAME, count(*) AS NULL_ROWS "
+    f"FROM survey_{y} WHERE {c} IS NULL"
+    for y, c in Q.NULL_PROBES
+)
+
+
+def _coverage_sql(entity: S.Entity) -> str:
+    src = modelled_sql(entity)
+    member = modelled_sql(S.MEMBER)
+    return (
+        f"SELECT '{entity.name}' AS ENTITY, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT _STATE, SEQNO FROM ({src}))) AS KEY_COUNT, "
+        f"(SELECT count(*) FROM ({member}) m WHERE NOT EXISTS (SELECT 1 FROM ({src}) e "
+        f"WHERE e._STATE = m._STATE AND e.SEQNO = m.SEQNO)) AS MISSING_KEYS"
+    )
+
+
+KEY_COVERAGE_SQL = "\nUNION ALL\n".join(_coverage_sql(e) for e in S.ENTITIES)
+
+
+def _null_audit_sql(entity: S.Entity, column: str) -> str:
+    before, after = modelled_sql(entity), cleansed_sql(entity)
+    return (
+        f"SELECT '{entity.name}' AS ENTITY, '{column}' AS COLUMN_NAME, "
+        f"(SELECT count(*) FROM ({before}) WHERE {column} IS NULL) AS NULLS_BEFORE, "
+        f"(SELECT count(*) FROM ({after}) WHERE {column} IS NULL) AS NULLS_AFTER, "
+        f"(SELECT count(*) FROM ({before})) AS ROWS_BEFORE, "
+        f"(SELECT count(*) FROM ({after})) AS ROWS_AFTER"
+    )
+
+
+NULL_AUDIT_SQL = "\nUNION ALL\n".join(
+    _null_audit_sql(e, c) for e in S.ANSWER_ENTITIES for c in e.answers
+)
+
+DOMAIN_CHECK_SQL = """
+WITH answers AS (
+""" + "\nUNION ALL\n".join(
+    f"  SELECT {y} AS YEAR, name AS COLUMN_NAME, code AS VALUE "
+    f"FROM (UNPIVOT survey_{y} ON COLUMNS(*) INTO NAME name VALUE code)"
+    for y in S.STAGED_YEARS
+) + """
+)
+SELECT CAST(a.YEAR AS BIGINT) AS YEAR, a.COLUMN_NAME, a.VALUE, count(*) AS ROW_COUNT
+FROM answers a
+WHERE a.VALUE IS NOT NULL
+  AND a.COLUMN_NAME IN (SELECT variable FROM codebook)
+  AND NOT EXISTS (
+    SELECT 1 FROM codebook c
+    WHERE c.variable = a.COLUMN_NAME AND a.YEAR BETWEEN c.first_year AND c.last_year
+      AND a.VALUE BETWEEN c.code_low AND c.code_high)
+GROUP BY a.YEAR, a.COLUMN_NAME, a.VALUE"""
+
+CONFLICTING_DUPLICATES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{e.name}' AS ENTITY, _STATE, SEQNO, count(*) AS VERSIONS "
+    f"FROM ({modelled_sql(e)}) GROUP BY _STATE, SEQNO HAVING count(*) > 1"
+    for e in S.ANSWER_ENTITIES
+)

@@ -54,3 +54,18 @@ def explore_seatbelt(spark: SparkSession, source_dir: str) -> DataFrame:
     """Twenty 2015 interviews whose respondent always wears a seat belt, earliest file months first."""
     df = _extract(spark, source_dir, 2015).filter(F.col("SEATBELT") == 1)
     return first_rows(df, "FMONTH", 20)
+
+
+# -- the same results as SQL over the extract tables --------------------------------
+def _first_rows_sql(year: int, where: str, by: str, columns=S.EXTRACT_COLUMNS, n: int = 20) -> str:
+    order = ", ".join(f"{c} NULLS FIRST" for c in (by,) + tuple(c for c in columns if c != by))
+    return f"SELECT {', '.join(columns)} FROM survey_{year} WHERE {where} ORDER BY {order} LIMIT {n}"
+
+
+EXPLORE_STATE_SQL = _first_rows_sql(2011, f"_STATE = {S.HOME_STATE}", "IMONTH")
+EXPLORE_ATTEMPTS_SQL = _first_rows_sql(2012, "NATTMPTS >= 5", "IMONTH")
+EXPLORE_HIV_TEST_SQL = "SELECT _STATE, SEQNO, HIVTST6 FROM survey_2013 WHERE HIVTST6 = 1 AND _STATE = 1"
+EXPLORE_FLU_SHOT_SQL = (
+    "SELECT SEQNO, FLUSHOT6 FROM (" + _first_rows_sql(2014, "FLUSHOT6 = 1", "FMONTH", ("FMONTH", "SEQNO", "FLUSHOT6")) + ")"
+)
+EXPLORE_SEATBELT_SQL = _first_rows_sql(2015, "SEATBELT = 1", "FMONTH")

@@ -56,6 +56,7 @@ SQL_YEAR_RENAMES = {2013: "EMPLOY1 AS EMPLOY"}
 
 
 def staged_sql(years=S.MODEL_YEARS) -> str:
+    """Extract years stacked by column name, with YEAR."""
     parts = []
     for y in years:
         star = f"* RENAME ({SQL_YEAR_RENAMES[y]})" if y in SQL_YEAR_RENAMES else "*"
@@ -67,24 +68,37 @@ def _round_sql(c: str) -> str:
     return f"CAST(round({c}) AS BIGINT) AS {c}"
 
 
+def _state_in_sql(states) -> str:
+    return f"CAST(round(_STATE) AS BIGINT) IN ({', '.join(str(s) for s in states)})"
+
+
+def year_rows_sql(year: int, entity: S.Entity, states=None) -> str:
+    """One year's rows of an entity as whole codes, repeats kept."""
+    cols = ", ".join(_round_sql(c) for c in entity.columns)
+    where = f" WHERE {_state_in_sql(states)}" if states is not None else ""
+    return f"SELECT {cols} FROM ({staged_sql([year])}){where}"
+
+
 def modelled_sql(entity: S.Entity, states=None, years=S.MODEL_YEARS) -> str:
-    where = ""
-    if states is not None:
-        where = f" WHERE CAST(round(_STATE) AS BIGINT) IN ({', '.join(str(s) for s in states)})"
+    """An entity over ``years``: rounded, exact repeats once."""
+    where = f" WHERE {_state_in_sql(states)}" if states is not None else ""
     cols = ", ".join(_round_sql(c) for c in entity.columns)
     return f"SELECT DISTINCT {cols} FROM ({staged_sql(years)}){where}"
 
 
-def cleansed_sql(entity: S.Entity, states=None, years=S.MODEL_YEARS, metric_height=False) -> str:
+def cleanse_sql(entity: S.Entity, source: str, metric_height=False, nulls_only=False) -> str:
+    """The cleansing rules of ``entity`` applied to the rows of ``source``."""
     cols = []
     for c in entity.columns:
         if c in S.KEY:
             cols.append(c)
+        elif nulls_only or entity.name != S.DEMOGRAPHIC.name:
+            cols.append(f"coalesce({c}, 0) AS {c}")
         elif c == "CHILDREN":
-            cols.append("CASE WHEN coalesce(CHILDREN, 0) > 20 AND coalesce(CHILDREN, 0) NOT IN (88, 99) "
-                        "THEN 0 ELSE coalesce(CHILDREN, 0) END AS CHILDREN")
+            cols.append("CASE WHEN CHILDREN > 20 AND CHILDREN NOT IN (88, 99) THEN 0 "
+                        "ELSE coalesce(CHILDREN, 0) END AS CHILDREN")
         elif c == "WEIGHT2":
-            cols.append("CASE WHEN coalesce(WEIGHT2, 0) IN (7777, 9000, 9999) THEN 0 "
+            cols.append("CASE WHEN WEIGHT2 IN (7777, 9000, 9999) THEN 0 "
                         "WHEN WEIGHT2 BETWEEN 9001 AND 9998 THEN (WEIGHT2 - 9000) * 11 // 5 "
                         "ELSE coalesce(WEIGHT2, 0) END AS WEIGHT2")
         elif c == "HEIGHT3":
@@ -94,7 +108,10 @@ def cleansed_sql(entity: S.Entity, states=None, years=S.MODEL_YEARS, metric_heig
                         f"{metric}ELSE coalesce(HEIGHT3, 0) END AS HEIGHT3")
         else:
             cols.append(f"coalesce({c}, 0) AS {c}")
-    src = modelled_sql(entity, states, years)
-    if entity.name != S.DEMOGRAPHIC.name:
-        cols = [c if c in S.KEY else f"coalesce({c}, 0) AS {c}" for c in entity.columns]
-    return f"SELECT {', '.join(cols)} FROM ({src})"
+    return f"SELECT {', '.join(cols)} FROM ({source})"
+
+
+def cleansed_sql(entity: S.Entity, states=None, years=S.MODEL_YEARS, metric_height=False,
+                 nulls_only=False) -> str:
+    """An entity over ``years``, modelled and cleansed."""
+    return cleanse_sql(entity, modelled_sql(entity, states, years), metric_height, nulls_only)

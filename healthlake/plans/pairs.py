@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from healthlake import schema as S
 from healthlake.operators.relational import bounded_pair_join
-from healthlake.plans.inputs import year_rows
+from healthlake.plans.inputs import year_rows, year_rows_sql
 
 SHOWN = 12
 
@@ -84,3 +84,27 @@ def same_children_employment(spark: SparkSession, source_dir: str) -> DataFrame:
     x = _rows(spark, source_dir, 2011, S.DEMOGRAPHIC)
     y = _rows(spark, source_dir, 2012, S.DEMOGRAPHIC)
     return _pairs(x, y, [("CHILDREN", "CHILDREN")], "inner", "y.EMPLOY", y_tie=("EMPLOY",))
+
+
+# -- the same results as a plain SQL join over the extract tables -------------------
+def _pairs_sql(x_year: int, x_entity: S.Entity, y_year: int, y_entity: S.Entity, on: str, how: str,
+               shown: str, order: str) -> str:
+    x = year_rows_sql(x_year, x_entity, [S.HOME_STATE])
+    y = year_rows_sql(y_year, y_entity, [S.HOME_STATE])
+    return f"SELECT {shown} FROM ({x}) x {how} JOIN ({y}) y ON {on} ORDER BY {order} LIMIT {SHOWN}"
+
+
+_BY_SEQNO = "x.SEQNO NULLS FIRST, y.SEQNO NULLS FIRST"
+SAME_HEALTH_ORDERED_SQL = _pairs_sql(
+    2011, S.HEALTH_STATUS, 2012, S.HEALTH_STATUS, "x.GENHLTH = y.GENHLTH", "INNER", "x.SEQNO", _BY_SEQNO)
+SAME_HEALTH_IN_STATE_SQL = SAME_HEALTH_ORDERED_SQL
+CARE_WITH_HEALTH_SQL = _pairs_sql(
+    2011, S.HEALTH_CARE, 2011, S.HEALTH_STATUS, "x._STATE = y._STATE AND x.SEQNO = y.SEQNO", "LEFT",
+    "x.SEQNO", _BY_SEQNO)
+DEMOGRAPHIC_TOBACCO_PAIRS_SQL = _pairs_sql(
+    2011, S.DEMOGRAPHIC, 2011, S.TOBACCO_USE, "x._STATE = y._STATE", "RIGHT", "y.SEQNO", _BY_SEQNO)
+TOBACCO_HEALTH_PAIRS_SQL = _pairs_sql(
+    2011, S.TOBACCO_USE, 2011, S.HEALTH_STATUS, "x._STATE = y._STATE", "INNER", "x.SEQNO", _BY_SEQNO)
+SAME_CHILDREN_EMPLOYMENT_SQL = _pairs_sql(
+    2011, S.DEMOGRAPHIC, 2012, S.DEMOGRAPHIC, "x.CHILDREN = y.CHILDREN", "INNER", "y.EMPLOY",
+    _BY_SEQNO + ", y.EMPLOY NULLS FIRST")

@@ -18,7 +18,7 @@ from healthlake import schema as S
 from healthlake.functions import whole
 from healthlake.operators.quality import value_counts
 from healthlake.operators.relational import pair_counts, pair_sums
-from healthlake.plans.inputs import cleansed
+from healthlake.plans.inputs import cleansed, cleansed_sql, staged_sql
 from healthlake.sources.extracts import read_extracts
 from healthlake.sources.lake import Lake
 
@@ -220,3 +220,75 @@ def approx_weight_height_quantiles(spark: SparkSession, source_dir: str) -> Data
         *[F.col("_h")[i].alias(n) for i, n in enumerate(("HEIGHT_Q1", "HEIGHT_MEDIAN", "HEIGHT_Q3"))],
     )
 
+
+
+# -- the same results as brute-force SQL over the extract tables ---------------------
+def _summary_sql(entity: S.Entity, averages: dict[str, str]) -> str:
+    cols = ", ".join(f"avg({src}) AS {name}" for name, src in averages.items())
+    states = ", ".join(str(s) for s in COMPARED_STATES)
+    return (f"SELECT avg(_STATE) AS STATE, {cols} FROM ({cleansed_sql(entity, COMPARED_STATES)}) "
+            f"WHERE _STATE IN ({states}) GROUP BY _STATE")
+
+
+STATE_DEMOGRAPHICS_SQL = _summary_sql(
+    S.DEMOGRAPHIC, {"EDUCATION": "EDUCA", "INCOME": "INCOME2", "EMPLOYMENT": "EMPLOY"})
+STATE_HEALTH_SQL = _summary_sql(S.HEALTH_STATUS, {c: c for c in S.HEALTH_STATUS.answers})
+STATE_TOBACCO_SQL = _summary_sql(S.TOBACCO_USE, {c: c for c in S.TOBACCO_USE.answers})
+
+INCOME_BY_EDUCATION_SQL = f"""
+WITH d AS ({cleansed_sql(S.DEMOGRAPHIC, COMPARED_STATES)}),
+     a AS (SELECT EDUCA, avg(INCOME2) AS m FROM d WHERE _STATE = {S.HOME_STATE} GROUP BY EDUCA),
+     b AS (SELECT EDUCA, avg(INCOME2) AS m FROM d WHERE _STATE = {S.PEER_STATE} GROUP BY EDUCA)
+SELECT a.EDUCA, a.m AS AVERAGE_INCOME2_{S.HOME_STATE}, b.m AS AVERAGE_INCOME2_{S.PEER_STATE}
+FROM a JOIN b ON a.EDUCA = b.EDUCA"""
+
+HEALTH_BY_SEX_SQL = f"""
+WITH d AS ({cleansed_sql(S.DEMOGRAPHIC, COMPARED_STATES)}),
+     h AS ({cleansed_sql(S.HEALTH_STATUS, COMPARED_STATES)}),
+     p AS (SELECT d._STATE, d.SEX, avg(h.GENHLTH) AS g, avg(h.PHYSHLTH) AS ph, avg(h.MENTHLTH) AS mh
+           FROM d JOIN h ON d._STATE = h._STATE AND d.SEQNO = h.SEQNO GROUP BY d._STATE, d.SEX)
+SELECT a.SEX, a.g AS GENHLTH_{S.HOME_STATE}, a.ph AS PHYSHLTH_{S.HOME_STATE}, a.mh AS MENTHLTH_{S.HOME_STATE},
+       b.g AS GENHLTH_{S.PEER_STATE}, b.ph AS PHYSHLTH_{S.PEER_STATE}, b.mh AS MENTHLTH_{S.PEER_STATE}
+FROM (SELECT * FROM p WHERE _STATE = {S.HOME_STATE}) a
+JOIN (SELECT * FROM p WHERE _STATE = {S.PEER_STATE}) b ON a.SEX = b.SEX"""
+
+SMOKING_BY_INCOME_SQL = f"""
+WITH d AS ({cleansed_sql(S.DEMOGRAPHIC, COMPARED_STATES)}),
+     t AS ({cleansed_sql(S.TOBACCO_USE, COMPARED_STATES)}),
+     p AS (SELECT d._STATE, d.INCOME2, t.SMOKE100, count(*) AS n
+           FROM d JOIN t ON d._STATE = t._STATE AND d.SEQNO = t.SEQNO GROUP BY d._STATE, d.INCOME2, t.SMOKE100)
+SELECT a.INCOME2, a.SMOKE100, a.n AS PAIRS_{S.HOME_STATE}, b.n AS PAIRS_{S.PEER_STATE}
+FROM (SELECT * FROM p WHERE _STATE = {S.HOME_STATE}) a
+JOIN (SELECT * FROM p WHERE _STATE = {S.PEER_STATE}) b ON a.INCOME2 = b.INCOME2 AND a.SMOKE100 = b.SMOKE100"""
+
+ALL_STATE_PROFILES_SQL = f"""
+WITH d AS (SELECT _STATE, count(DISTINCT SEQNO) AS RESPONDENTS, avg(EDUCA) AS EDUCA, avg(INCOME2) AS INCOME2
+           FROM ({cleansed_sql(S.DEMOGRAPHIC)}) GROUP BY _STATE),
+     h AS (SELECT _STATE, avg(GENHLTH) AS GENHLTH, avg(MENTHLTH) AS MENTHLTH
+           FROM ({cleansed_sql(S.HEALTH_STATUS)}) GROUP BY _STATE),
+     t AS (SELECT _STATE, avg(SMOKE100) AS SMOKE100, avg(SMOKDAY2) AS SMOKDAY2
+           FROM ({cleansed_sql(S.TOBACCO_USE)}) GROUP BY _STATE)
+SELECT d._STATE, d.RESPONDENTS, d.EDUCA, d.INCOME2, h.GENHLTH, h.MENTHLTH, t.SMOKE100, t.SMOKDAY2
+FROM d LEFT JOIN h ON d._STATE = h._STATE LEFT JOIN t ON d._STATE = t._STATE"""
+
+_DISTINCT_INTERVIEWS_SQL = f"SELECT DISTINCT * FROM ({staged_sql(S.STAGED_YEARS)})"
+
+STATE_YEAR_HEALTH_TRENDS_SQL = f"""
+SELECT CAST(round(_STATE) AS BIGINT) AS _STATE, CAST(YEAR AS BIGINT) AS YEAR,
+       count(DISTINCT SEQNO) AS RESPONDENTS,
+       avg(CASE WHEN GENHLTH BETWEEN 1 AND 5 THEN GENHLTH END) AS AVERAGE_GENHLTH,
+       avg(CASE WHEN PHYSHLTH BETWEEN 1 AND 30 THEN PHYSHLTH END) AS AVERAGE_PHYSHLTH,
+       avg(CASE WHEN MENTHLTH BETWEEN 1 AND 30 THEN MENTHLTH END) AS AVERAGE_MENTHLTH
+FROM ({_DISTINCT_INTERVIEWS_SQL})
+GROUP BY 1, 2"""
+
+_ANSWER_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT YEAR, _STATE, '{c}' AS COLUMN_NAME, {c} AS VALUE FROM answers" for c in S.ENTITY_ANSWERS
+)
+
+ANSWER_FREQUENCIES_SQL = f"""
+WITH answers AS ({_DISTINCT_INTERVIEWS_SQL})
+SELECT CAST(YEAR AS BIGINT) AS YEAR, CAST(round(_STATE) AS BIGINT) AS _STATE, COLUMN_NAME,
+       VALUE, count(*) AS ROW_COUNT
+FROM ({_ANSWER_ROWS_SQL})
+GROUP BY 1, 2, 3, 4"""

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from healthlake import schema as S
-from healthlake.plans.inputs import staged
+from healthlake.plans.inputs import cleansed_sql, staged
 from healthlake.plans.workflow import write_clean, write_model
 from healthlake.sources.lake import Lake
 
@@ -140,3 +140,42 @@ def v_income_mental_divorced(spark: SparkSession, source_dir: str) -> DataFrame:
     """View: income band beside poor-mental-health days for divorced respondents of state 48,
     in order of their general-health rating."""
     return publish(spark, source_dir, "v_income_mental_divorced")
+
+
+# -- each view's rows as brute-force SQL over the extract tables ---------------------
+def _average_sql(entity: S.Entity, group: str, keep: str) -> str:
+    return f"""
+WITH a AS ({cleansed_sql(entity, [S.HOME_STATE])}),
+     t AS ({cleansed_sql(S.TOBACCO_USE, [S.HOME_STATE])})
+SELECT a.{group}, avg(t.SMOKDAY2) AS AVERAGE_SMOKDAY2
+FROM a JOIN t ON a._STATE = t._STATE AND a.SEQNO = t.SEQNO
+WHERE {keep} GROUP BY a.{group} ORDER BY 1"""
+
+
+def _by_sex_sql(sex: int, column: str) -> str:
+    return f"""
+WITH d AS ({cleansed_sql(S.DEMOGRAPHIC, [S.HOME_STATE])}),
+     t AS ({cleansed_sql(S.TOBACCO_USE, [S.HOME_STATE])})
+SELECT avg(t.SMOKDAY2) AS {column} FROM t
+WHERE EXISTS (SELECT 1 FROM d WHERE d._STATE = t._STATE AND d.SEQNO = t.SEQNO AND d.SEX = {sex})"""
+
+
+def _income_sql(marital: int, answer: str, keep: str, order: str) -> str:
+    return f"""
+WITH e AS ({cleansed_sql(S.DEMOGRAPHIC, [S.HOME_STATE])}),
+     l AS ({cleansed_sql(S.HEALTH_STATUS, [S.HOME_STATE])})
+SELECT e.INCOME2, l.{answer}
+FROM e JOIN l ON e._STATE = l._STATE AND e.SEQNO = l.SEQNO
+WHERE e.INCOME2 NOT IN (77, 99) AND {keep}
+  AND EXISTS (SELECT 1 FROM e m WHERE m._STATE = e._STATE AND m.SEQNO = e.SEQNO AND m.MARITAL = {marital})
+ORDER BY {order}"""
+
+
+V_SMOKING_GENERAL_HEALTH_SQL = _average_sql(S.HEALTH_STATUS, "GENHLTH", "a.GENHLTH NOT IN (7, 9)")
+V_SMOKING_PHYSICAL_HEALTH_SQL = _average_sql(S.HEALTH_STATUS, "PHYSHLTH", "a.PHYSHLTH NOT IN (77, 88, 99)")
+V_SMOKING_MENTAL_HEALTH_SQL = _average_sql(S.HEALTH_STATUS, "MENTHLTH", "a.MENTHLTH NOT IN (77, 88, 99)")
+V_SMOKING_EDUCATION_SQL = _average_sql(S.DEMOGRAPHIC, "EDUCA", "a.EDUCA <> 9")
+V_SMOKING_MEN_SQL = _by_sex_sql(1, "AVERAGE_SMOKDAY2_MEN")
+V_SMOKING_WOMEN_SQL = _by_sex_sql(2, "AVERAGE_SMOKDAY2_WOMEN")
+V_INCOME_HEALTH_MARRIED_SQL = _income_sql(1, "GENHLTH", "l.GENHLTH NOT IN (7, 9)", "e.INCOME2")
+V_INCOME_MENTAL_DIVORCED_SQL = _income_sql(2, "MENTHLTH", "l.MENTHLTH NOT IN (77, 88, 99)", "l.GENHLTH")

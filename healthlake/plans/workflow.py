@@ -27,7 +27,7 @@ from healthlake import schema as S
 from healthlake.operators.cleanse import cleanse, fill_answers
 from healthlake.operators.model import model_entity
 from healthlake.operators.quality import entity_key_check
-from healthlake.plans.inputs import staged
+from healthlake.plans.inputs import cleanse_sql, cleansed_sql, modelled_sql, staged, staged_sql
 from healthlake.sources.extracts import read_extracts
 from healthlake.sources.lake import Lake
 
@@ -236,3 +236,43 @@ def run_workflow(spark: SparkSession, source_dir: str) -> DataFrame:
         for step, table in steps
     ]
     return reduce(DataFrame.unionByName, frames)
+
+
+# -- the same results as SQL over the extract tables --------------------------------
+def _extract_columns_sql() -> str:
+    return ", ".join(S.EXTRACT_COLUMNS)
+
+
+STAGE_SURVEY_YEARS_SQL = (
+    f"SELECT CAST(YEAR AS BIGINT) AS YEAR, {_extract_columns_sql()} "
+    f"FROM ({staged_sql(S.STAGED_YEARS)})"
+)
+MODEL_MEMBER_SQL = modelled_sql(S.MEMBER)
+MODEL_DEMOGRAPHIC_SQL = modelled_sql(S.DEMOGRAPHIC)
+MODEL_HEALTH_STATUS_SQL = modelled_sql(S.HEALTH_STATUS)
+MODEL_HEALTH_CARE_SQL = modelled_sql(S.HEALTH_CARE)
+MODEL_TOBACCO_USE_SQL = modelled_sql(S.TOBACCO_USE)
+CLEAN_DEMOGRAPHIC_SQL = cleansed_sql(S.DEMOGRAPHIC)
+CLEAN_HEALTH_STATUS_SQL = cleansed_sql(S.HEALTH_STATUS)
+CLEAN_HEALTH_CARE_SQL = cleansed_sql(S.HEALTH_CARE)
+CLEAN_TOBACCO_USE_SQL = cleansed_sql(S.TOBACCO_USE)
+CLEAN_DEMOGRAPHIC_NULLS_SQL = cleansed_sql(S.DEMOGRAPHIC, nulls_only=True)
+CLEAN_DEMOGRAPHIC_METRIC_SQL = cleansed_sql(S.DEMOGRAPHIC, metric_height=True)
+REBUILD_STATE_SQL = f"SELECT * FROM ({CLEAN_DEMOGRAPHIC_SQL}) WHERE _STATE = {S.PEER_STATE}"
+TRIAL_CLEANSE_SQL = cleanse_sql(
+    S.DEMOGRAPHIC,
+    f"SELECT * FROM ({MODEL_DEMOGRAPHIC_SQL}) ORDER BY "
+    + ", ".join(f"{c} NULLS FIRST" for c in S.DEMOGRAPHIC.columns) + " LIMIT 50",
+)
+
+
+def _sizes_sql(entity: S.Entity, source: str) -> str:
+    return (
+        f"SELECT '{entity.name}' AS ENTITY, (SELECT count(*) FROM ({source})) AS ROW_COUNT, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT _STATE, SEQNO FROM ({source}))) AS KEY_COUNT"
+    )
+
+
+BUILD_MODEL_SQL = "\nUNION ALL\n".join(
+    [_sizes_sql(S.MEMBER, MODEL_MEMBER_SQL)] + [_sizes_sql(e, cleansed_sql(e)) for e in S.ANSWER_ENTITIES]
+)
