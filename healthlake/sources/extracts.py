@@ -30,21 +30,26 @@ def conform_extract(raw: DataFrame, year: int | Column | None) -> DataFrame:
     canonical name, and a column the year does not publish becomes a null
     double.  ``year`` is a literal year or a column expression for it.
     """
-    present: dict[str, str] = {}
+    present: dict[str, list[str]] = {}
     for name in raw.columns:
         canonical = S.COLUMN_ALIASES.get(name, name)
-        # The canonical name wins if a file carries both spellings.
-        if canonical in S.EXTRACT_COLUMNS and (canonical not in present or name == canonical):
-            present[canonical] = name
+        if canonical in S.EXTRACT_COLUMNS:
+            present.setdefault(canonical, []).append(name)
     cols = []
     if year is not None:
         year_col = year if isinstance(year, Column) else F.lit(int(year))
         cols.append(year_col.cast("long").alias("YEAR"))
     for c in S.EXTRACT_COLUMNS:
-        if c in present:
-            cols.append(F.col(f"`{present[c]}`").cast("double").alias(c))
-        else:
+        # The canonical spelling first; an older spelling fills its nulls
+        # (a schema declared over several years carries both).
+        names = sorted(present.get(c, []), key=lambda n: n != c)
+        values = [F.col(f"`{n}`").cast("double") for n in names]
+        if not values:
             cols.append(F.lit(None).cast("double").alias(c))
+        elif len(values) == 1:
+            cols.append(values[0].alias(c))
+        else:
+            cols.append(F.coalesce(*values).alias(c))
     return raw.select(*cols)
 
 
