@@ -3,9 +3,11 @@
 Two respondent tables join on the key (``_STATE``, ``SEQNO``); where a key
 has several rows on both sides every pairing counts.  The statistics here
 give exactly the result of grouping those pairs without enumerating them:
-each side is first reduced to one row per key (and group value) with counts
-and sums, so a key repeated many times on both sides costs a multiplication
-rather than a quadratic number of rows.
+the measured side is first reduced to one row per key with its row count and
+sums, so the join emits one row per row of the other side and a key repeated
+many times on both sides costs a multiplication, not a quadratic number of
+rows.  Counts and sums are exact integers; means and deviations are formed
+from them at the end.
 """
 
 from __future__ import annotations
@@ -40,21 +42,22 @@ def pair_moments(
     # has few rows); the measure side is reduced to one row per key, so the
     # join output is never larger than the group side and partial sums start
     # right after the join.
-    left = group_side.select(*key, *extra).withColumn("_n_group", F.lit(1))
+    left = group_side.select(*key, *extra)
     m = F.col(measure).cast("long")
     right = measure_side.groupBy(*key).agg(
         F.count(F.lit(1)).alias("_n_measure"),
-        F.sum(m).cast(_DEC).alias("_s1"),
-        F.sum(m * m).cast(_DEC).alias("_s2"),
+        F.sum(m).alias("_s1"),
+        F.sum(m * m).alias("_s2"),
     )
-    n_group = F.col("_n_group").cast(_DEC)
+    # 64-bit sums are exact here: answer codes are below 100, so even 10^12
+    # pairs stay far below 2^63.
     return (
         left.join(right, key, "inner")
         .groupBy(*group_cols)
         .agg(
-            F.sum(n_group * F.col("_n_measure")).cast("long").alias("PAIRS"),
-            F.sum(n_group * F.col("_s1")).alias("TOTAL"),
-            F.sum(n_group * F.col("_s2")).alias("TOTAL_SQ"),
+            F.sum("_n_measure").alias("PAIRS"),
+            F.sum("_s1").alias("TOTAL"),
+            F.sum("_s2").alias("TOTAL_SQ"),
         )
     )
 
@@ -101,7 +104,7 @@ def sample_stddev_of(pairs: str, total: str, total_sq: str) -> Column:
     arithmetic, so the only rounding is the final division and square root.
     """
     n = F.col(pairs).cast(_DEC)
-    numerator = n * F.col(total_sq) - F.col(total) * F.col(total)
+    numerator = n * F.col(total_sq).cast(_DEC) - F.col(total).cast(_DEC) * F.col(total).cast(_DEC)
     variance = numerator.cast("double") / (n * (n - 1)).cast("double")
     return F.when(F.col(pairs) > 1, F.sqrt(F.greatest(variance, F.lit(0.0))))
 

@@ -6,7 +6,7 @@ on a few states pass them down, so the state filter reaches every extract scan.
 
 from __future__ import annotations
 
-from typing import Iterable
+from typing import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,9 +16,12 @@ from healthlake.operators.model import model_entity, project_entity
 from healthlake.sources.extracts import extract_path, read_extract, read_extracts
 
 
-def staged(spark: SparkSession, source_dir: str, years: Iterable[int] = S.MODEL_YEARS) -> DataFrame:
+def staged(
+    spark: SparkSession, source_dir: str, years: Iterable[int] = S.MODEL_YEARS,
+    columns: Sequence[str] = S.EXTRACT_COLUMNS,
+) -> DataFrame:
     """The yearly extracts of ``years`` stacked by name, with ``YEAR``."""
-    return read_extracts(spark, source_dir, years)
+    return read_extracts(spark, source_dir, years, columns=columns)
 
 
 def modelled(
@@ -26,7 +29,7 @@ def modelled(
     states: Iterable[int] | None = None, years: Iterable[int] = S.MODEL_YEARS,
 ) -> DataFrame:
     """An entity over ``years``: split, rounded and de-duplicated."""
-    return model_entity(staged(spark, source_dir, years), entity, states)
+    return model_entity(staged(spark, source_dir, years, entity.columns), entity, states)
 
 
 def cleansed(
@@ -43,7 +46,8 @@ def year_rows(
     states: Iterable[int] | None = None,
 ) -> DataFrame:
     """One year's rows of an entity as whole codes, repeated rows kept."""
-    return project_entity(read_extract(spark, extract_path(source_dir, year), year), entity, states)
+    rows = read_extract(spark, extract_path(source_dir, year), year, columns=entity.columns)
+    return project_entity(rows, entity, states)
 
 
 # -- the same inputs as plain SQL, for checking jobs against a SQL engine -------

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from healthlake import schema as S
 from healthlake.plans.inputs import cleansed_sql, staged
-from healthlake.plans.workflow import write_clean, write_model
+from healthlake.plans.workflow import write_entity
 from healthlake.sources.lake import Lake
 
 _SMOKING_PER_RESPONDENT = """
@@ -97,7 +97,7 @@ def publish(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     lake = Lake.for_source(spark, source_dir)
     rows = staged(spark, source_dir)
     for entity in entities:
-        write_clean(lake, write_model(lake, rows, entity), entity, dump=False)
+        write_entity(lake, rows, entity)
     return lake.publish_view(name, sql)
 
 

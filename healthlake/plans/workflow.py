@@ -3,16 +3,19 @@
 Tables written to the lake (see :class:`healthlake.sources.lake.Lake`):
 
 ``staging``                  all extract years stacked, partitioned by ``YEAR``
-``model_<entity>``           split, rounded and de-duplicated, by ``_STATE``
 ``member``                   every respondent once, by ``_STATE``
 ``demographic`` ...          the cleansed entity tables, by ``_STATE``
-``key_check_<table>``        the key check taken after each write
+``key_checks``               the key check of every table ``build_model`` wrote
+``model_<entity>``           split, rounded and de-duplicated (the model jobs)
+``key_check_<table>``        the key check taken after such a job's write
 ``demographic_trial``        a small trial cleanse
 
-Each step writes its table and reads it back, so the next step starts from
-stored files rather than recomputing the plan, and every rerun replaces the
-tables instead of appending to them.  Rebuilding one state replaces that
-state's partition only.
+An entity table is built in one pass: its columns are read from each
+extract, rounded, de-duplicated (the one shuffle) and cleansed on the way to
+the writer.  Jobs that also keep the modelled table write it first and
+cleanse from the stored copy, so the de-duplication is not recomputed.
+Every rerun replaces tables instead of appending to them; rebuilding one
+state replaces that state's partition only.
 """
 
 from __future__ import annotations
@@ -71,35 +74,39 @@ def write_clean(lake: Lake, modelled_rows: DataFrame, entity: S.Entity, table: s
     return stored
 
 
-def table_sizes(lake: Lake, tables: dict[str, S.Entity]) -> DataFrame:
-    """ENTITY, ROW_COUNT and KEY_COUNT of stored entity tables."""
-    frames = [
-        lake.read_entity(table, entity).agg(
-            F.count(F.lit(1)).alias("ROW_COUNT"),
-            F.count_distinct("_STATE", "SEQNO").alias("KEY_COUNT"),
-        ).select(F.lit(entity.name).alias("ENTITY"), "ROW_COUNT", "KEY_COUNT")
-        for table, entity in tables.items()
-    ]
-    return reduce(DataFrame.unionByName, frames)
+def write_entity(lake: Lake, staged_rows: DataFrame, entity: S.Entity,
+                 states: Iterable[int] | None = None) -> None:
+    """Model and cleanse one entity straight into its table (one shuffle)."""
+    rows = model_entity(staged_rows, entity, states)
+    if entity.answers:
+        rows = cleanse(rows, entity)
+    if states is None:
+        lake.write_table(rows, entity.name, entity.schema())
+    else:
+        lake.replace_partitions(rows, entity.name, entity.schema())
 
 
-def build_entities(lake: Lake, staged_rows: DataFrame, states: Iterable[int] | None = None,
-                   dump: bool = True, run_id: str | None = None) -> dict[str, S.Entity]:
-    """Model and cleanse the five entities; returns {table: entity}."""
+def build_entities(lake: Lake, staged_rows: DataFrame, states: Iterable[int] | None = None) -> None:
+    """Write ``member`` and the four cleansed entity tables (or one state of each)."""
     states = None if states is None else list(states)
-    write_model(lake, staged_rows, S.MEMBER, states)
-    for entity in S.ANSWER_ENTITIES:
-        modelled_rows = write_model(lake, staged_rows, entity, states)
-        if states is not None:
-            modelled_rows = modelled_rows.filter(F.col("_STATE").isin(*states))
-        write_clean(lake, modelled_rows, entity, states=states, dump=dump, run_id=run_id)
-    return {e.name: e for e in S.ENTITIES}
+    for entity in S.ENTITIES:
+        write_entity(lake, staged_rows, entity, states)
+
+
+def check_keys(lake: Lake, entities=S.ENTITIES) -> DataFrame:
+    """Key check of every stored entity table, kept as the ``key_checks`` table."""
+    report = reduce(
+        DataFrame.unionByName,
+        [entity_key_check(lake.read_entity(e.name, e), e.name) for e in entities],
+    )
+    lake.write_table(report, "key_checks", partition_by=())
+    return lake.read_table("key_checks")
 
 
 # -- jobs ---------------------------------------------------------------------
 def _modelled_table(spark: SparkSession, source_dir: str, entity: S.Entity) -> DataFrame:
     lake = Lake.for_source(spark, source_dir)
-    return write_model(lake, staged(spark, source_dir), entity)
+    return write_model(lake, staged(spark, source_dir, columns=entity.columns), entity)
 
 
 def model_member(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -129,7 +136,7 @@ def model_tobacco_use(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _clean_table(spark: SparkSession, source_dir: str, entity: S.Entity, **kw) -> DataFrame:
     lake = Lake.for_source(spark, source_dir)
-    modelled_rows = write_model(lake, staged(spark, source_dir), entity)
+    modelled_rows = write_model(lake, staged(spark, source_dir, columns=entity.columns), entity)
     return write_clean(lake, modelled_rows, entity, **kw)
 
 
@@ -173,8 +180,9 @@ def build_model(spark: SparkSession, source_dir: str) -> DataFrame:
     after every write.  A rerun replaces every table.
     """
     lake = Lake.for_source(spark, source_dir)
-    tables = build_entities(lake, staged(spark, source_dir))
-    return table_sizes(lake, tables)
+    build_entities(lake, staged(spark, source_dir))
+    report = check_keys(lake)
+    return report.select("ENTITY", "ROW_COUNT", F.col("DISTINCT_KEYS").alias("KEY_COUNT"))
 
 
 def rebuild_state(spark: SparkSession, source_dir: str, state: int = S.PEER_STATE) -> DataFrame:
@@ -185,7 +193,7 @@ def rebuild_state(spark: SparkSession, source_dir: str, state: int = S.PEER_STAT
     run can simply be rerun.  Returns the state's rebuilt demographic rows.
     """
     lake = Lake.for_source(spark, source_dir)
-    build_entities(lake, staged(spark, source_dir), states=[state], dump=False)
+    build_entities(lake, staged(spark, source_dir), states=[state])
     return lake.read_entity(S.DEMOGRAPHIC.name, S.DEMOGRAPHIC).filter(F.col("_STATE") == state)
 
 
@@ -197,7 +205,7 @@ def trial_cleanse(spark: SparkSession, source_dir: str, rows: int = 50) -> DataF
     reruns never add rows.
     """
     lake = Lake.for_source(spark, source_dir)
-    modelled_rows = model_entity(staged(spark, source_dir), S.DEMOGRAPHIC)
+    modelled_rows = model_entity(staged(spark, source_dir, columns=S.DEMOGRAPHIC.columns), S.DEMOGRAPHIC)
     sample = modelled_rows.orderBy(*[F.col(c).asc_nulls_first() for c in S.DEMOGRAPHIC.columns]).limit(rows)
     return write_clean(lake, sample, S.DEMOGRAPHIC, table="demographic_trial", run_id="trial")
 
@@ -216,19 +224,17 @@ def stage_survey_years(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_workflow(spark: SparkSession, source_dir: str) -> DataFrame:
-    """End-to-end run in dependency order: stage all years, then model and
-    cleanse every entity from the staged 2011-2013 partitions.
+    """End-to-end run in dependency order: stage all years, then split, stack,
+    cast, de-duplicate and cleanse every entity from the staged 2011-2013
+    partitions, then check every entity table's key.
 
     Returns one row per written table: STEP, TABLE_NAME, ROW_COUNT.
     """
     lake = Lake.for_source(spark, source_dir)
     staging = stage_survey_years(spark, source_dir)
-    model_rows = staging.filter(F.col("YEAR").isin(*S.MODEL_YEARS))
-    build_entities(lake, model_rows)
-    steps = [("stage", "staging")] + [("model", "member")] + [
-        (step, f"{prefix}{e.name}") for e in S.ANSWER_ENTITIES
-        for step, prefix in (("model", "model_"), ("cleanse", ""))
-    ]
+    build_entities(lake, staging.filter(F.col("YEAR").isin(*S.MODEL_YEARS)))
+    check_keys(lake)
+    steps = [("stage", "staging")] + [("model and cleanse", e.name) for e in S.ENTITIES] + [("check", "key_checks")]
     frames = [
         lake.read_table(table).agg(F.count(F.lit(1)).alias("ROW_COUNT")).select(
             F.lit(step).alias("STEP"), F.lit(table).alias("TABLE_NAME"), "ROW_COUNT"

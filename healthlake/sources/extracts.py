@@ -10,7 +10,7 @@ the interview year, which is the next year for late interviews).
 from __future__ import annotations
 
 from functools import reduce
-from typing import Iterable
+from typing import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +23,10 @@ def extract_path(source_dir: str, year: int, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/survey_{year}.{fmt}"
 
 
-def conform_extract(raw: DataFrame, year: int | Column | None) -> DataFrame:
-    """Project a raw extract onto the canonical staging columns.
+def conform_extract(
+    raw: DataFrame, year: int | Column | None, columns: Sequence[str] = S.EXTRACT_COLUMNS
+) -> DataFrame:
+    """Project a raw extract onto canonical staging columns (all, or ``columns``).
 
     Columns are matched by name; an aliased column (``EMPLOY1``) fills its
     canonical name, and a column the year does not publish becomes a null
@@ -35,26 +37,30 @@ def conform_extract(raw: DataFrame, year: int | Column | None) -> DataFrame:
         canonical = S.COLUMN_ALIASES.get(name, name)
         if canonical in S.EXTRACT_COLUMNS:
             present.setdefault(canonical, []).append(name)
-    cols = []
-    if year is not None:
-        year_col = year if isinstance(year, Column) else F.lit(int(year))
-        cols.append(year_col.cast("long").alias("YEAR"))
-    for c in S.EXTRACT_COLUMNS:
+    # One SQL projection: parsed once on the JVM rather than built column by
+    # column from Python.
+    exprs = []
+    if isinstance(year, Column):
+        raw = raw.withColumn("_survey_year", year.cast("long"))
+        exprs.append("_survey_year AS YEAR")
+    elif year is not None:
+        exprs.append(f"CAST({int(year)} AS BIGINT) AS YEAR")
+    for c in columns:
         # The canonical spelling first; an older spelling fills its nulls
         # (a schema declared over several years carries both).
-        names = sorted(present.get(c, []), key=lambda n: n != c)
-        values = [F.col(f"`{n}`").cast("double") for n in names]
+        values = [f"CAST(`{n}` AS DOUBLE)" for n in sorted(present.get(c, []), key=lambda n: n != c)]
         if not values:
-            cols.append(F.lit(None).cast("double").alias(c))
+            exprs.append(f"CAST(NULL AS DOUBLE) AS `{c}`")
         elif len(values) == 1:
-            cols.append(values[0].alias(c))
+            exprs.append(f"{values[0]} AS `{c}`")
         else:
-            cols.append(F.coalesce(*values).alias(c))
-    return raw.select(*cols)
+            exprs.append(f"coalesce({', '.join(values)}) AS `{c}`")
+    return raw.selectExpr(*exprs)
 
 
 def read_extract(
-    spark: SparkSession, path: str, year: int | None = None, fmt: str = "parquet"
+    spark: SparkSession, path: str, year: int | None = None, fmt: str = "parquet",
+    columns: Sequence[str] = S.EXTRACT_COLUMNS,
 ) -> DataFrame:
     """Read one yearly extract under the canonical double schema.
 
@@ -68,7 +74,7 @@ def read_extract(
         raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     else:
         raise ValueError(f"unsupported extract format: {fmt}")
-    return conform_extract(raw, year)
+    return conform_extract(raw, year, columns)
 
 
 def read_extracts(
@@ -76,13 +82,15 @@ def read_extracts(
     source_dir: str,
     years: Iterable[int] = S.STAGED_YEARS,
     fmt: str = "parquet",
+    columns: Sequence[str] = S.EXTRACT_COLUMNS,
 ) -> DataFrame:
     """Stack several yearly extracts by column name, with a ``YEAR`` column.
 
     Each year is its own scan, so Catalyst prunes columns and pushes filters
-    into every file separately before the union.
+    into every file separately before the union.  ``columns`` limits the
+    projection to what a job needs.
     """
-    frames = [read_extract(spark, extract_path(source_dir, y, fmt), y, fmt) for y in years]
+    frames = [read_extract(spark, extract_path(source_dir, y, fmt), y, fmt, columns) for y in years]
     return reduce(DataFrame.unionByName, frames)
 
 

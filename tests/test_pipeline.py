@@ -40,8 +40,9 @@ def test_build_model_is_typed_partitioned_and_idempotent(spark, source):
         assert os.path.isdir(os.path.join(lake.path(entity.name), "_STATE=48"))
     sizes = {r.ENTITY: r for r in workflow.build_model(spark, source).collect()}
     assert sizes["member"].KEY_COUNT == sizes["health_care"].KEY_COUNT
-    checks = lake.read_table("key_check_demographic").collect()
-    assert checks and checks[0].ROW_COUNT == sizes["demographic"].ROW_COUNT
+    checks = {r.ENTITY: r for r in lake.read_table("key_checks").collect()}
+    assert checks["demographic"].ROW_COUNT == sizes["demographic"].ROW_COUNT
+    assert checks["member"].IS_KEY
 
 
 def test_rebuild_state_replaces_only_that_state(spark, source):
@@ -97,5 +98,6 @@ def test_stage_survey_years_is_partitioned_by_year(spark, source):
 
 def test_run_workflow_writes_every_step(spark, source):
     steps = {r.TABLE_NAME: r.ROW_COUNT for r in workflow.run_workflow(spark, source).collect()}
-    assert set(steps) >= {"staging", "member", "demographic", "model_demographic", "tobacco_use"}
-    assert steps["demographic"] == steps["model_demographic"]
+    assert set(steps) >= {"staging", "member", "demographic", "tobacco_use", "key_checks"}
+    built = {r.ENTITY: r.ROW_COUNT for r in workflow.build_model(spark, source).collect()}
+    assert all(steps[name] == rows for name, rows in built.items())
