@@ -129,8 +129,24 @@ class Lake:
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
         self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
 
+    def attach(self, name: str) -> None:
+        """Register a table written by an earlier session from its folder.
+
+        The catalog may live only as long as a session, while the files stay
+        in the lake; this makes them a table again (partitions recovered).
+        """
+        if self.exists(name):
+            return
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} USING parquet LOCATION '{self.path(name)}'"
+        )
+        columns = self.spark.catalog.listColumns(f"{self.database}.{name}")
+        if any(c.isPartition for c in columns):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
+
     def read_table(self, name: str, columns: tuple[str, ...] | None = None) -> DataFrame:
         """A stored table; partition columns return to their declared position."""
+        self.attach(name)
         df = self.spark.table(f"{self.database}.{name}")
         return df.select(*columns) if columns else df
 

@@ -89,8 +89,10 @@ def stream_state_tobacco(spark: SparkSession, source_dir: str, files_per_batch:
     )
     query.awaitTermination()
     # The batches were written through the stream's own session; drop this
-    # session's cached listing of the table before reading it.
-    spark.catalog.refreshTable(f"{lake.database}.{table}")
+    # session's cached listing of the table before reading it (or attach the
+    # table if an earlier session wrote it and this run had nothing new).
+    if lake.exists(table):
+        spark.catalog.refreshTable(f"{lake.database}.{table}")
     return lake.read_table(table, ("_STATE", "ROWS") + S.TOBACCO_USE.answers)
 
 
