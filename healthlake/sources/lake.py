@@ -43,6 +43,17 @@ def run_stamp() -> str:
     return datetime.datetime.now(datetime.timezone.utc).strftime("%Y_%m_%d_%H_%M_%S")
 
 
+def _balanced(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
+    """Rows grouped by the table's partition columns before a partitioned write.
+
+    The rebalance hint hash-distributes rows by those columns and lets
+    adaptive execution split an oversized partition (a large state) and merge
+    small ones, so each writer task fills files of one partition value at a
+    sensible size instead of every task writing a small file for every state.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 @dataclass
 class Lake:
     spark: SparkSession
@@ -100,7 +111,8 @@ class Lake:
         """
         if schema is not None:
             df = df.to(schema)
-        writer = df.write.mode("overwrite").format("parquet").option("path", self.path(name))
+        writer = _balanced(df, partition_by).write.mode("overwrite").format("parquet")
+        writer = writer.option("path", self.path(name))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(f"{self.database}.{name}")
@@ -121,7 +133,7 @@ class Lake:
             self.write_table(df, name, partition_by=partition_by)
             return
         (
-            df.write.mode("overwrite")
+            _balanced(df, partition_by).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
             .parquet(self.path(name))
