@@ -156,6 +156,16 @@ class Lake:
         if any(c.isPartition for c in columns):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
 
+    def drop(self, name: str) -> None:
+        """Remove a table or view from the catalog.  Lake tables are external,
+        so their files stay where they are."""
+        kind = "VIEW" if self.is_view(name) else "TABLE"
+        self.spark.sql(f"DROP {kind} IF EXISTS {self.qualified(name)}")
+
+    def is_view(self, name: str) -> bool:
+        return any(t.name == name and t.tableType == "VIEW"
+                   for t in self.spark.catalog.listTables(self.database))
+
     def read_table(self, name: str, columns: tuple[str, ...] | None = None) -> DataFrame:
         """A stored table; partition columns return to their declared position."""
         self.attach(name)

@@ -13,7 +13,7 @@ import os
 import duckdb
 import pytest
 
-from healthlake.plans import analyses, checks, explore, pairs, states, views, workflow
+from healthlake.plans import analyses, checks, explore, fieldwork, pairs, states, views, workflow
 from healthlake.streaming import jobs as streaming
 
 JOBS = [
@@ -76,6 +76,9 @@ JOBS = [
     (states.all_state_profiles, states.ALL_STATE_PROFILES_SQL),
     (states.state_year_health_trends, states.STATE_YEAR_HEALTH_TRENDS_SQL),
     (states.answer_frequencies, states.ANSWER_FREQUENCIES_SQL),
+    (fieldwork.interview_lag_by_state_year, fieldwork.INTERVIEW_LAG_BY_STATE_YEAR_SQL),
+    (fieldwork.completion_rate_by_state_year, fieldwork.COMPLETION_RATE_BY_STATE_YEAR_SQL),
+    (fieldwork.metric_unit_share_by_state, fieldwork.METRIC_UNIT_SHARE_BY_STATE_SQL),
     (streaming.stream_stage_extracts, streaming.STREAM_STAGE_EXTRACTS_SQL),
     (streaming.stream_state_tobacco, streaming.STREAM_STATE_TOBACCO_SQL),
 ]

@@ -101,3 +101,23 @@ def test_run_workflow_writes_every_step(spark, source):
     assert set(steps) >= {"staging", "member", "demographic", "tobacco_use", "key_checks"}
     built = {r.ENTITY: r.ROW_COUNT for r in workflow.build_model(spark, source).collect()}
     assert all(steps[name] == rows for name, rows in built.items())
+
+
+def test_drop_removes_catalog_entry_but_keeps_files(spark, source):
+    workflow.model_member(spark, source)
+    lake = Lake.for_source(spark, source)
+    rows = lake.read_table("member").count()
+    lake.drop("member")
+    assert not lake.exists("member")
+    assert os.path.isdir(lake.path("member"))
+    assert lake.read_table("member").count() == rows  # attached again from its folder
+
+
+def test_command_line_runs_a_job(spark, sf001, capsys):
+    from healthlake.__main__ import find_job, main
+
+    assert find_job("build_model") is workflow.build_model
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
+    main(["smoking_by_general_health", sf001, "--show", "3"])
+    assert "AVERAGE_SMOKDAY2" in capsys.readouterr().out
