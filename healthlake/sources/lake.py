@@ -34,8 +34,13 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def _source_tag(source_dir: str) -> str:
-    """A short stable tag for a source folder, so lakes of different sources never mix."""
-    return hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:10]
+    """A short stable tag for a source folder, so lakes of different sources never mix.
+
+    A local path is made absolute first; a URI (``hdfs://``, ``s3a://`` ...)
+    is taken as written.
+    """
+    location = source_dir.rstrip("/") if "://" in source_dir else os.path.abspath(source_dir)
+    return hashlib.sha1(location.encode()).hexdigest()[:10]
 
 
 def run_stamp() -> str:

@@ -121,3 +121,11 @@ def test_command_line_runs_a_job(spark, sf001, capsys):
         find_job("no_such_job")
     main(["smoking_by_general_health", sf001, "--show", "3"])
     assert "AVERAGE_SMOKDAY2" in capsys.readouterr().out
+
+
+def test_lakes_of_different_sources_never_share_tables(spark, sf001):
+    from healthlake.sources.lake import _source_tag
+
+    assert _source_tag("s3a://bucket/survey/") == _source_tag("s3a://bucket/survey")
+    assert _source_tag("s3a://bucket/survey") != _source_tag("s3a://bucket/other")
+    assert Lake.for_source(spark, sf001).database != Lake.for_source(spark, sf001 + "-copy").database
