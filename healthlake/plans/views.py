@@ -91,6 +91,11 @@ VIEWS: dict[str, tuple[str, tuple[S.Entity, ...]]] = {
 }
 
 
+def publish_views(lake: Lake, names=None) -> dict[str, DataFrame]:
+    """(Re)publish stored views over the tables already in ``lake``."""
+    return {name: lake.publish_view(name, VIEWS[name][0]) for name in (names or VIEWS)}
+
+
 def publish(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Rebuild the cleansed tables view ``name`` reads, then publish and return it."""
     sql, entities = VIEWS[name]

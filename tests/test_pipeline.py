@@ -129,3 +129,12 @@ def test_lakes_of_different_sources_never_share_tables(spark, sf001):
     assert _source_tag("s3a://bucket/survey/") == _source_tag("s3a://bucket/survey")
     assert _source_tag("s3a://bucket/survey") != _source_tag("s3a://bucket/other")
     assert Lake.for_source(spark, sf001).database != Lake.for_source(spark, sf001 + "-copy").database
+
+
+def test_all_views_publish_over_a_built_lake(spark, source):
+    workflow.build_model(spark, source)
+    lake = Lake.for_source(spark, source)
+    published = views.publish_views(lake)
+    assert set(published) == set(views.VIEWS)
+    assert published["v_smoking_men"].count() == 1
+    assert published["v_smoking_general_health"].columns == ["GENHLTH", "AVERAGE_SMOKDAY2"]
