@@ -105,10 +105,6 @@ def _norm(row):
                  for v in row)
 
 
-def _key(row):
-    return tuple((v is None, str(type(v)), v if v is not None else 0) for v in row)
-
-
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def folder(request):
     from conftest import data_root
@@ -119,15 +115,42 @@ def folder(request):
     return path
 
 
+def _same_rows(con, got, sql) -> tuple[int, int]:
+    """Rows only in the job's result and rows only in the SQL result (as multisets,
+    doubles compared to nine decimals), computed inside DuckDB."""
+    con.register("job_rows", got)
+    con.execute(f"CREATE OR REPLACE TEMP VIEW sql_rows AS {sql}")
+    types = con.execute("SELECT * FROM sql_rows LIMIT 0").description
+    cols = ", ".join(
+        f'round("{name}", 9) AS "{name}"' if str(kind) == "DOUBLE" else f'"{name}"' for name, kind, *_ in types
+    )
+    only_job = con.execute(
+        f"SELECT count(*) FROM (SELECT {cols} FROM job_rows EXCEPT ALL SELECT {cols} FROM sql_rows)"
+    ).fetchone()[0]
+    only_sql = con.execute(
+        f"SELECT count(*) FROM (SELECT {cols} FROM sql_rows EXCEPT ALL SELECT {cols} FROM job_rows)"
+    ).fetchone()[0]
+    return only_job, only_sql
+
+
 @pytest.mark.parametrize("job, sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
 def test_job_matches_sql(spark, folder, job, sql):
     con = _duckdb_over(folder)
-    expected = [_norm(r) for r in con.execute(sql).fetchall()]
-    expected_columns = [d[0] for d in con.description]
+    expected_columns = [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
     df = job(spark, folder)
-    got = [_norm(r) for r in df.collect()]
     assert df.columns == expected_columns
     if job.__name__ in ORDERED:
-        assert got == expected
+        expected = [_norm(r) for r in con.execute(sql).fetchall()]
+        assert [_norm(r) for r in df.collect()] == expected
     else:
-        assert sorted(got, key=_key) == sorted(expected, key=_key)
+        assert _same_rows(con, df.toArrow(), sql) == (0, 0)
+
+
+def test_comparison_detects_a_changed_row(spark, sf001):
+    con = _duckdb_over(sf001)
+    got = analyses.smoking_by_general_health_by_state(spark, sf001).toArrow()
+    sql = analyses.SMOKING_BY_GENERAL_HEALTH_BY_STATE_SQL
+    assert _same_rows(con, got, sql) == (0, 0)
+    shifted = f"SELECT _STATE, GENHLTH, PAIRS + (GENHLTH = 1)::BIGINT AS PAIRS, AVERAGE_SMOKDAY2 FROM ({sql})"
+    only_job, only_sql = _same_rows(con, got, shifted)
+    assert only_job > 0 and only_job == only_sql
