@@ -115,12 +115,20 @@ def folder(request):
     return path
 
 
+def _columns(con, sql):
+    """Names and types of a query's result columns."""
+    cursor = con.execute(f"SELECT * FROM ({sql}) LIMIT 0")
+    description = cursor.description
+    cursor.fetchall()
+    return description
+
+
 def _same_rows(con, got, sql) -> tuple[int, int]:
     """Rows only in the job's result and rows only in the SQL result (as multisets,
     doubles compared to nine decimals), computed inside DuckDB."""
     con.register("job_rows", got)
     con.execute(f"CREATE OR REPLACE TEMP VIEW sql_rows AS {sql}")
-    types = con.execute("SELECT * FROM sql_rows LIMIT 0").description
+    types = _columns(con, "SELECT * FROM sql_rows")
     cols = ", ".join(
         f'round("{name}", 9) AS "{name}"' if str(kind) == "DOUBLE" else f'"{name}"' for name, kind, *_ in types
     )
@@ -136,7 +144,7 @@ def _same_rows(con, got, sql) -> tuple[int, int]:
 @pytest.mark.parametrize("job, sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
 def test_job_matches_sql(spark, folder, job, sql):
     con = _duckdb_over(folder)
-    expected_columns = [d[0] for d in con.execute(f"SELECT * FROM ({sql}) LIMIT 0").description]
+    expected_columns = [d[0] for d in _columns(con, sql)]
     df = job(spark, folder)
     assert df.columns == expected_columns
     if job.__name__ in ORDERED:
