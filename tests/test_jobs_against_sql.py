@@ -134,10 +134,10 @@ def _same_rows(con, got, sql) -> tuple[int, int]:
     )
     only_job = con.execute(
         f"SELECT count(*) FROM (SELECT {cols} FROM job_rows EXCEPT ALL SELECT {cols} FROM sql_rows)"
-    ).fetchone()[0]
+    ).fetchall()[0][0]
     only_sql = con.execute(
         f"SELECT count(*) FROM (SELECT {cols} FROM sql_rows EXCEPT ALL SELECT {cols} FROM job_rows)"
-    ).fetchone()[0]
+    ).fetchall()[0][0]
     return only_job, only_sql
 
 
