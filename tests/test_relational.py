@@ -118,3 +118,21 @@ def test_exact_stddev_is_stable_for_large_constant_groups(spark):
     right = spark.createDataFrame(rows, "SEQNO long, _STATE long, M long")
     (row,) = pair_stddev(left, right, ["G"], "M", "D").collect()
     assert row.D == 0.0 and not math.isnan(row.D)
+
+
+def test_hot_key_costs_a_product_not_a_cross_product(spark):
+    import time
+
+    n = 3000
+    # One respondent key repeated n times on each side: n * n = 9,000,000 pairs.
+    left = spark.range(n).select(F.lit(48).alias("_STATE"), F.lit(1).alias("SEQNO"),
+                                 (F.col("id") % 3).alias("G"))
+    right = spark.range(n).select(F.lit(48).alias("_STATE"), F.lit(1).alias("SEQNO"),
+                                  (F.col("id") % 5).alias("M"))
+    start = time.perf_counter()
+    rows = {r.G: (r.PAIRS, r.A) for r in pair_average(left, right, ["G"], "M", "A", with_pairs=True).collect()}
+    elapsed = time.perf_counter() - start
+    mean_m = sum(i % 5 for i in range(n)) / n
+    assert {g: p for g, (p, _) in rows.items()} == {g: (n // 3) * n for g in range(3)}
+    assert all(a == pytest.approx(mean_m) for _, a in rows.values())
+    assert elapsed < 60
