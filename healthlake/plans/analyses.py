@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from healthlake import schema as S
 from healthlake.functions import not_in_codes
-from healthlake.operators.relational import pair_average, pair_moments, pair_stddev, sample_stddev_of
+from healthlake.operators.relational import pair_average, pair_moments, pair_stddev
 from healthlake.plans.inputs import cleansed, cleansed_sql
 
 MEASURE = "SMOKDAY2"
@@ -184,18 +184,3 @@ FROM t JOIN (SELECT DISTINCT _STATE, SEQNO, SEX FROM d WHERE SEX IN (1, 2)) s
   ON t._STATE = s._STATE AND t.SEQNO = s.SEQNO
 GROUP BY t._STATE, s.SEX"""
 
-
-__all__ = [
-    "average_smoking_by",
-    "sample_stddev_of",
-    "smoking_by_children",
-    "smoking_by_education",
-    "smoking_by_general_health",
-    "smoking_by_general_health_by_state",
-    "smoking_by_mental_health",
-    "smoking_by_physical_health",
-    "smoking_by_sex",
-    "smoking_by_sex_by_state",
-    "smoking_spread_by",
-    "smoking_spread_by_education",
-]

@@ -26,9 +26,6 @@ EXTRACT_COLUMNS = (
     "HIVTST6",
 )
 
-#: Administrative columns: interview bookkeeping rather than answers.
-ADMIN_COLUMNS = ("_STATE", "FMONTH", "IMONTH", "IDAY", "IYEAR", "DISPCODE", "SEQNO", "_PSU")
-
 #: Columns that some survey years publish under another name (old -> canonical).
 #: The 2013 extract calls the work-status question ``EMPLOY1``.
 COLUMN_ALIASES = {"EMPLOY1": "EMPLOY"}

@@ -189,8 +189,9 @@ class Lake:
     def dump_rows(self, df: DataFrame, name: str, run_id: str | None = None) -> str:
         """Write rows as JSON text lines with every null shown, for audit.
 
-        Each run writes under its own ``run_id`` folder (by default the
-        ``latest`` folder, which a rerun replaces).
+        Each run writes under its own ``run_id`` folder: by default the
+        ``latest`` folder, which a rerun replaces, or a per-run folder such
+        as :func:`run_stamp` gives.
         """
         out = f"{self.root}/audit/{run_id or 'latest'}/{name}"
         df.write.mode("overwrite").option("ignoreNullFields", False).json(out)

@@ -138,3 +138,16 @@ def test_all_views_publish_over_a_built_lake(spark, source):
     assert set(published) == set(views.VIEWS)
     assert published["v_smoking_men"].count() == 1
     assert published["v_smoking_general_health"].columns == ["GENHLTH", "AVERAGE_SMOKDAY2"]
+
+
+def test_audit_dumps_go_to_per_run_folders(spark, source):
+    from healthlake.sources.lake import run_stamp
+
+    lake = Lake.for_source(spark, source)
+    stamp = run_stamp()
+    assert len(stamp) == 19 and stamp.count("_") == 5
+    rows = spark.createDataFrame([(1, None)], "SEQNO long, SEX long")
+    out = lake.dump_rows(rows, "demographic/before", stamp)
+    assert out.endswith(f"/audit/{stamp}/demographic/before")
+    lines = [json.loads(line) for f in glob.glob(os.path.join(out, "*.json")) for line in open(f)]
+    assert lines == [{"SEQNO": 1, "SEX": None}]
