@@ -1,7 +1,7 @@
 """Data-quality checks: keys, references, nulls, codebook domains, conflicts.
 
 Every check returns a small report DataFrame built from one aggregation pass
-per input table; nothing is counted on the driver.
+per input table; nothing is counted on the Spark driver.
 """
 
 from __future__ import annotations
@@ -160,7 +160,7 @@ def domain_violations(
     holds one row per allowed code range; it is counted first and broadcast
     only when that count is small, otherwise joined by the planner's choice.
     Columns match the codebook by the name the year's table uses (the
-    variable names, at most one per survey column, are read to the driver to
+    variable names, at most one per survey column, are read to the Spark driver to
     choose which columns to unpivot).
     """
     variables = {r[0] for r in codebook.select("variable").distinct().collect()}

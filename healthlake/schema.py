@@ -34,7 +34,7 @@ COLUMN_ALIASES = {"EMPLOY1": "EMPLOY"}
 STAGED_YEARS = (2011, 2012, 2013, 2014, 2015)
 MODEL_YEARS = (2011, 2012, 2013)
 
-#: The two states the state-level reports compare: Texas and Massachusetts.
+#: The two state codes the side-by-side state reports compare.
 HOME_STATE = 48
 PEER_STATE = 25
 

@@ -1,4 +1,7 @@
-"""The demographic cleanser against a plain-Python statement of its rules."""
+"""The demographic cleanser against a plain-Python statement of its rules.
+
+The generated rows are made up for the test.
+"""
 
 from __future__ import annotations
 

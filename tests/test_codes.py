@@ -1,4 +1,7 @@
-"""Cleansing rules on hand-built rows, including every boundary of each rule."""
+"""Cleansing rules on hand-built rows, including every boundary of each rule.
+
+Every respondent row here is made up for the test.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Reading extracts by name and modelling entities on hand-built rows."""
+"""Reading extracts by name and modelling entities on hand-built rows.
+
+Every interview row here is made up for the test.
+"""
 
 from __future__ import annotations
 

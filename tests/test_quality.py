@@ -1,4 +1,7 @@
-"""Quality checks find planted duplicates, conflicts, orphans, blanks and bad codes."""
+"""Quality checks find planted duplicates, conflicts, orphans, blanks and bad codes.
+
+Every row here is made up for the test.
+"""
 
 from __future__ import annotations
 

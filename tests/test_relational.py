@@ -1,4 +1,7 @@
-"""Pair statistics and bounded pair joins against brute-force Python on small rows."""
+"""Pair statistics and bounded pair joins against brute-force Python on small rows.
+
+The rows are random or hand-built, made up for the test.
+"""
 
 from __future__ import annotations
 
