@@ -7,8 +7,9 @@ stored over it.  Entity tables are partitioned by ``_STATE``: a report on one
 state reads one folder, and one state can be rebuilt without touching the
 others.
 
-The root defaults to a folder under the cluster's shared checkpoint directory
-(``spark.checkpoint.dir``), falling back to the SQL warehouse directory.  Both
+The root defaults to a folder under ``spark.healthlake.root`` when that
+setting is given, else under the cluster's shared checkpoint directory
+(``spark.checkpoint.dir``), falling back to the SQL warehouse directory.  All
 are cluster-wide locations, never a machine-local temporary folder.
 """
 
@@ -25,8 +26,16 @@ from pyspark.sql import types as T
 from healthlake import schema as S
 
 
+#: Optional Spark setting naming the folder that holds the lakes.
+ROOT_SETTING = "spark.healthlake.root"
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder for job output: the checkpoint dir if set."""
+    """The shared folder for job output: ``spark.healthlake.root`` if set, else
+    the cluster's checkpoint dir, else the SQL warehouse dir."""
+    explicit = spark.conf.get(ROOT_SETTING, None)
+    if explicit:
+        return explicit.rstrip("/")
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")

@@ -151,3 +151,16 @@ def test_audit_dumps_go_to_per_run_folders(spark, source):
     assert out.endswith(f"/audit/{stamp}/demographic/before")
     lines = [json.loads(line) for f in glob.glob(os.path.join(out, "*.json")) for line in open(f)]
     assert lines == [{"SEQNO": 1, "SEX": None}]
+
+
+def test_lake_root_setting_moves_the_lake(spark, sf001):
+    from healthlake.sources.lake import ROOT_SETTING, shared_root
+
+    folder = tempfile.mkdtemp(prefix="lakes-")
+    spark.conf.set(ROOT_SETTING, folder)
+    try:
+        assert shared_root(spark) == folder
+        assert Lake.for_source(spark, sf001).root.startswith(folder + "/healthlake/")
+    finally:
+        spark.conf.unset(ROOT_SETTING)
+    assert shared_root(spark) != folder
