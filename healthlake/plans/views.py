@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from healthlake import schema as S
 from healthlake.plans.inputs import cleansed_sql, staged
-from healthlake.plans.workflow import write_entity
+from healthlake.plans.workflow import write_entities
 from healthlake.sources.lake import Lake
 
 _SMOKING_PER_RESPONDENT = """
@@ -100,9 +100,7 @@ def publish(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Rebuild the cleansed tables view ``name`` reads, then publish and return it."""
     sql, entities = VIEWS[name]
     lake = Lake.for_source(spark, source_dir)
-    rows = staged(spark, source_dir)
-    for entity in entities:
-        write_entity(lake, rows, entity)
+    write_entities(lake, staged(spark, source_dir), entities)
     return lake.publish_view(name, sql)
 
 

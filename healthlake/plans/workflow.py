@@ -20,8 +20,9 @@ state replaces that state's partition only.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from typing import Iterable
+from typing import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,11 +87,25 @@ def write_entity(lake: Lake, staged_rows: DataFrame, entity: S.Entity,
         lake.replace_partitions(rows, entity.name, entity.schema())
 
 
+def write_entities(lake: Lake, staged_rows: DataFrame, entities: Sequence[S.Entity],
+                   states: Iterable[int] | None = None) -> None:
+    """Write several entity tables (or one state of each).
+
+    The tables do not depend on each other, so they are submitted as
+    concurrent Spark jobs; the scheduler interleaves their tasks, which keeps
+    executors busy while one job is in its last, narrow stages.  An error in
+    any of them is raised here.
+    """
+    states = None if states is None else list(states)
+    with ThreadPoolExecutor(max_workers=len(entities)) as pool:
+        futures = [pool.submit(write_entity, lake, staged_rows, e, states) for e in entities]
+        for future in futures:
+            future.result()
+
+
 def build_entities(lake: Lake, staged_rows: DataFrame, states: Iterable[int] | None = None) -> None:
     """Write ``member`` and the four cleansed entity tables (or one state of each)."""
-    states = None if states is None else list(states)
-    for entity in S.ENTITIES:
-        write_entity(lake, staged_rows, entity, states)
+    write_entities(lake, staged_rows, S.ENTITIES, states)
 
 
 def check_keys(lake: Lake, entities=S.ENTITIES) -> DataFrame:
