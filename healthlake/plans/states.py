@@ -9,6 +9,7 @@ respondent) step first.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,12 +45,16 @@ def publish_state_summaries(
     the extract scans).  Returns the view ``v_<report>``.
     """
     lake = Lake.for_source(spark, source_dir)
-    names = []
-    for state in states:
-        name = f"{report}_{state}"
+    names = [f"{report}_{state}" for state in states]
+
+    def store(state: int, name: str) -> None:
         summary = state_summary(cleansed(spark, source_dir, entity, states=[state]), averages)
         lake.write_table(summary, name, partition_by=())
-        names.append(name)
+
+    # The per-state tables are independent: write them as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        for future in [pool.submit(store, s, n) for s, n in zip(states, names)]:
+            future.result()
     body = "\nUNION ALL\n".join(f"SELECT * FROM {{db}}.`{n}`" for n in names)
     return lake.publish_view(f"v_{report}", body)
 
