@@ -45,21 +45,21 @@ def text_counts(text: Column) -> list[Column]:
             F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines")]
 
 
-def _repeat_words(hashes: Column) -> Column:
-    """Words covered by windows whose hash occurs twice or more."""
-    bits = F.ceil(F.log2(F.size(hashes) + F.lit(1))).cast("int")
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1
-    packed = F.sort_array(F.transform(hashes, lambda h, i: h.bitwiseAND(F.bitwise_not(mask)).bitwiseOR(i.cast("long"))))
-    # the positions of equal windows, from neighbours in the sorted list
-    key = lambda x: x.bitwiseAND(F.bitwise_not(mask))
-    before = F.slice(packed, F.lit(1), F.size(packed) - 1)
-    twins = F.filter(F.zip_with(before, F.slice(packed, F.lit(2), F.size(packed) - 1), lambda a, b: F.when(key(a) == key(b), F.struct(a.alias("a"), b.alias("b")))), lambda x: x.isNotNull())
-    starts = F.sort_array(F.array_distinct(F.flatten(F.transform(twins, lambda t: F.array(t["a"].bitwiseAND(mask), t["b"].bitwiseAND(mask))))))
-    covered = F.aggregate(
-        starts, F.struct(F.lit(0).cast("long").alias("n"), F.lit(-3).cast("long").alias("last")),
-        lambda acc, s: F.struct((acc["n"] + F.least(F.lit(3).cast("long"), s - acc["last"])).alias("n"), s.alias("last")),
+def _repeat_words(packed: Column, mask: Column) -> Column:
+    """Words covered by windows that occur twice or more.
+
+    ``packed`` is sorted and holds a window's hash in the high bits of each
+    number and its position in the bits of ``mask``, so that equal windows are
+    neighbours and differ in the mask's bits only.
+    """
+    twin = lambda x, y: F.coalesce(x.bitwiseXOR(y) <= mask, F.lit(False)) & (x.bitwiseXOR(y) >= 0)
+    repeated = F.filter(packed, lambda x, i: twin(x, F.get(packed, i - 1)) | twin(x, F.get(packed, i + 1)))
+    starts = F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(mask)))
+    # a window covers three words, less those that the next one covers too
+    return F.aggregate(
+        F.zip_with(F.slice(starts, F.lit(2), F.size(starts)), F.slice(starts, F.lit(1), F.size(starts) - 1), lambda b, a: F.least(b - a, F.lit(3).cast("long"))),
+        F.lit(3).cast("long"), lambda n, x: n + x,
     )
-    return covered["n"]
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -70,14 +70,18 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     hashed = parts.select(
         "doc_id", "lang", "source",
         n.cast("long").alias("n_words"),
-        F.length(F.regexp_replace("text", r"[\x20\x09-\x0D]+", "")).cast("long").alias("word_chars"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.length(F.regexp_replace("text", r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.size("lines").alias("n_lines"),
         F.when(n >= 3, F.transform(F.sequence(F.lit(0), n - 3), window)).alias("windows"),
+        (F.call_function("shiftleft", F.lit(1).cast("long"), F.ceil(F.log2(n + F.lit(1))).cast("int")) - 1).alias("mask"),
     )
-    repeats = F.when(F.size(F.array_distinct("windows")) < F.size("windows"), _repeat_words(F.col("windows"))).otherwise(0)
-    return hashed.withColumn("n_repeat_words", F.coalesce(repeats, F.lit(0)).cast("long")).drop("windows")
+    packed = F.sort_array(F.transform("windows", lambda h, i: h.bitwiseOR(F.col("mask")).bitwiseXOR(F.col("mask")).bitwiseOR(i.cast("long"))))
+    some = F.size(F.array_distinct("windows")) < F.size("windows")
+    hashed = hashed.withColumn("packed", F.when(some, packed))
+    repeats = F.when(F.col("packed").isNotNull(), _repeat_words(F.col("packed"), F.col("mask"))).otherwise(0)
+    return hashed.withColumn("n_repeat_words", repeats.cast("long")).drop("windows", "packed", "mask")
 
 
 def _vector() -> dict[str, Column]:
