@@ -1,9 +1,9 @@
 """Run one job from the command line.
 
-    python -m healthlake JOB SOURCE_DIR [--show N] [--out PATH]
+    python -m healthlake JOB SOURCE_DIR [--format csv] [--show N] [--out PATH]
 
 JOB is a job name such as ``build_model`` or ``smoking_by_general_health``;
-SOURCE_DIR holds the yearly extracts and the codebook.  The result is shown,
+SOURCE_DIR holds the yearly extracts and the codebook, as Parquet or CSV.  The result is shown,
 or written as Parquet to PATH.  Spark settings come from the usual
 spark-submit / spark-defaults configuration.
 """
@@ -16,6 +16,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from healthlake.plans import analyses, checks, explore, fieldwork, pairs, risk, states, views, workflow
+from healthlake.sources.extracts import FORMAT_SETTING
 from healthlake.streaming import jobs as streaming
 
 JOB_MODULES = (workflow, checks, explore, pairs, analyses, views, states, fieldwork, risk, streaming)
@@ -34,11 +35,14 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="healthlake", description=__doc__.splitlines()[0])
     parser.add_argument("job")
     parser.add_argument("source_dir")
+    parser.add_argument("--format", choices=("parquet", "csv"), help="format of the extracts (default: the session's setting, else parquet)")
     parser.add_argument("--show", type=int, default=20, help="rows to show (default 20)")
     parser.add_argument("--out", help="write the result as Parquet to this path instead")
     args = parser.parse_args(argv)
     job = find_job(args.job)
     spark = SparkSession.builder.appName(f"healthlake {args.job}").getOrCreate()
+    if args.format:
+        spark.conf.set(FORMAT_SETTING, args.format)
     result = job(spark, args.source_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

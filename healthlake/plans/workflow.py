@@ -33,7 +33,7 @@ from healthlake.operators.model import model_entity
 from healthlake.operators.quality import entity_key_check
 from healthlake.plans.inputs import cleanse_sql, cleansed_sql, modelled_sql, staged, staged_sql
 from healthlake.sources.extracts import read_extracts
-from healthlake.sources.lake import Lake
+from healthlake.sources.lake import Lake, run_stamp
 
 
 # -- steps --------------------------------------------------------------------
@@ -45,7 +45,7 @@ def write_model(lake: Lake, staged_rows: DataFrame, entity: S.Entity,
     if states is None:
         lake.write_table(rows, name, entity.schema())
     else:
-        lake.replace_partitions(rows, name, entity.schema())
+        lake.replace_partitions(rows, name, entity.schema(), states)
     stored = lake.read_entity(name, entity)
     if states is None:
         lake.write_table(entity_key_check(stored, name), f"key_check_{name}", partition_by=())
@@ -65,7 +65,7 @@ def write_clean(lake: Lake, modelled_rows: DataFrame, entity: S.Entity, table: s
     if states is None:
         lake.write_table(clean, name, entity.schema())
     else:
-        lake.replace_partitions(clean, name, entity.schema())
+        lake.replace_partitions(clean, name, entity.schema(), states)
     stored = lake.read_entity(name, entity)
     if dump:
         lake.dump_rows(modelled_rows, f"{name}/before", run_id)
@@ -84,7 +84,7 @@ def write_entity(lake: Lake, staged_rows: DataFrame, entity: S.Entity,
     if states is None:
         lake.write_table(rows, entity.name, entity.schema())
     else:
-        lake.replace_partitions(rows, entity.name, entity.schema())
+        lake.replace_partitions(rows, entity.name, entity.schema(), states)
 
 
 def write_entities(lake: Lake, staged_rows: DataFrame, entities: Sequence[S.Entity],
@@ -203,9 +203,10 @@ def build_model(spark: SparkSession, source_dir: str) -> DataFrame:
 def rebuild_state(spark: SparkSession, source_dir: str, state: int = S.PEER_STATE) -> DataFrame:
     """Rebuild one state's rows in every entity table; other states stay untouched.
 
-    The state filter reaches the extract scans, and each table's partition
-    for the state is replaced by dynamic partition overwrite, so a stopped
-    run can simply be rerun.  Returns the state's rebuilt demographic rows.
+    The state filter reaches the extract scans, and only the state's partition
+    of each table is overwritten, also when the extracts no longer hold the
+    state.  A stopped run can simply be rerun.  Returns the state's rebuilt
+    demographic rows.
     """
     lake = Lake.for_source(spark, source_dir)
     build_entities(lake, staged(spark, source_dir), states=[state])
@@ -222,7 +223,9 @@ def trial_cleanse(spark: SparkSession, source_dir: str, rows: int = 50) -> DataF
     lake = Lake.for_source(spark, source_dir)
     modelled_rows = model_entity(staged(spark, source_dir, columns=S.DEMOGRAPHIC.columns), S.DEMOGRAPHIC)
     sample = modelled_rows.orderBy(*[F.col(c).asc_nulls_first() for c in S.DEMOGRAPHIC.columns]).limit(rows)
-    return write_clean(lake, sample, S.DEMOGRAPHIC, table="demographic_trial", run_id="trial")
+    lake.write_table(sample, "model_demographic_trial", S.DEMOGRAPHIC.schema(), partition_by=())
+    stored = lake.read_table("model_demographic_trial", S.DEMOGRAPHIC.columns)
+    return write_clean(lake, stored, S.DEMOGRAPHIC, table="demographic_trial", run_id="trial")
 
 
 def stage_survey_years(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -234,21 +237,30 @@ def stage_survey_years(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     lake = Lake.for_source(spark, source_dir)
     rows = read_extracts(spark, source_dir, S.STAGED_YEARS)
-    lake.write_table(rows, "staging", S.extract_schema(with_year=True), partition_by=("YEAR",))
+    # Each scan holds one year, so rows are written where they are read.
+    lake.write_table(rows, "staging", S.extract_schema(with_year=True), partition_by=("YEAR",), balance=False)
     return lake.read_table("staging", ("YEAR",) + S.EXTRACT_COLUMNS)
 
 
 def run_workflow(spark: SparkSession, source_dir: str) -> DataFrame:
     """End-to-end run in dependency order: stage all years, then split, stack,
     cast, de-duplicate and cleanse every entity from the staged 2011-2013
-    partitions, then check every entity table's key.
+    partitions, check every entity table's key, write the audit dumps and
+    publish the stored views over the tables just built.
 
+    The dumps show every cleansed table as JSON text, in a folder of this run.
     Returns one row per written table: STEP, TABLE_NAME, ROW_COUNT.
     """
+    from healthlake.plans.views import publish_views  # the views build on this module
+
     lake = Lake.for_source(spark, source_dir)
     staging = stage_survey_years(spark, source_dir)
     build_entities(lake, staging.filter(F.col("YEAR").isin(*S.MODEL_YEARS)))
     check_keys(lake)
+    run_id = run_stamp()
+    for entity in S.ANSWER_ENTITIES:
+        lake.dump_rows(lake.read_entity(entity.name, entity), entity.name, run_id)
+    publish_views(lake)
     steps = [("stage", "staging")] + [("model and cleanse", e.name) for e in S.ENTITIES] + [("check", "key_checks")]
     frames = [
         lake.read_table(table).agg(F.count(F.lit(1)).alias("ROW_COUNT")).select(

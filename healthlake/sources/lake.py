@@ -9,8 +9,9 @@ others.
 
 The root defaults to a folder under ``spark.healthlake.root`` when that
 setting is given, else under the cluster's shared checkpoint directory
-(``spark.checkpoint.dir``), falling back to the SQL warehouse directory.  All
-are cluster-wide locations, never a machine-local temporary folder.
+(``spark.checkpoint.dir``), else under the SQL warehouse directory.  Set one of
+them to shared storage on a cluster: the warehouse of an unconfigured session
+is a folder on the local disk.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import datetime
 import hashlib
 import os
 from dataclasses import dataclass
+from typing import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -116,58 +118,66 @@ class Lake:
         name: str,
         schema: T.StructType | None = None,
         partition_by: tuple[str, ...] = ("_STATE",),
+        balance: bool = True,
     ) -> None:
         """Create or replace a table with the rows of ``df``.
 
         With ``schema`` the rows are first conformed to it (``DataFrame.to``
         only allows safe casts, so a stray double cannot be truncated into an
         integer column).  A rerun replaces the table; it never appends.
+        ``balance`` groups rows by partition before writing; leave it off when
+        each task already holds rows of one partition.
         """
         if schema is not None:
             df = df.to(schema)
-        writer = _balanced(df, partition_by).write.mode("overwrite").format("parquet")
+        writer = (_balanced(df, partition_by) if balance else df).write.mode("overwrite").format("parquet")
         writer = writer.option("path", self.path(name))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(f"{self.database}.{name}")
 
     def replace_partitions(
-        self, df: DataFrame, name: str, schema: T.StructType | None = None,
-        partition_by: tuple[str, ...] = ("_STATE",),
+        self, df: DataFrame, name: str, schema: T.StructType, values: Iterable[int], column: str = "_STATE",
     ) -> None:
-        """Replace only the partitions that ``df`` has rows for.
+        """Replace the partitions ``column = value`` of a table with the rows of ``df``.
 
-        Dynamic partition overwrite writes the new files aside and swaps each
-        touched partition folder in at commit, so every other partition is
-        left as it was, and rerunning after a stop converges to the same table.
+        Only the named partitions change, also when the table was written by an
+        earlier session, and a value without rows ends up with an empty one.
+        A stopped run can be repeated: it converges to the same table.
         """
-        if schema is not None:
-            df = df.to(schema)
-        if not self.exists(name):
-            self.write_table(df, name, partition_by=partition_by)
-            return
-        (
-            _balanced(df, partition_by).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(self.path(name))
-        )
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
-        self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
-
-    def attach(self, name: str) -> None:
+        self.attach(name, schema, (column,))
+        df = df.to(schema)
+        data = ", ".join(f"`{c}`" for c in schema.names if c != column)
+        for value in values:
+            self.spark.sql(
+                f"INSERT OVERWRITE TABLE {self.qualified(name)} PARTITION (`{column}` = {int(value)}) ({data}) "
+                f"SELECT {data} FROM {{rows}} WHERE `{column}` = {int(value)}",
+                rows=df,
+            )
+
+    def attach(self, name: str, schema: T.StructType | None = None, partition_by: tuple[str, ...] = ("_STATE",)) -> None:
         """Register a table written by an earlier session from its folder.
 
         The catalog may live only as long as a session, while the files stay
         in the lake; this makes them a table again (partitions recovered).
+        Without ``schema`` the columns come from the files and the partition
+        columns from the folder names, as whole 64-bit codes.  With it, a
+        table that isn't there yet starts out empty.
         """
         if self.exists(name):
             return
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} USING parquet LOCATION '{self.path(name)}'"
-        )
-        columns = self.spark.catalog.listColumns(f"{self.database}.{name}")
-        if any(c.isPartition for c in columns):
+        if schema is None:
+            self.spark.sql(f"CREATE TABLE {self.qualified(name)} USING parquet LOCATION '{self.path(name)}'")
+            partition_by = tuple(c.name for c in self.spark.catalog.listColumns(f"{self.database}.{name}") if c.isPartition)
+            if not partition_by:
+                return
+            found = self.spark.table(f"{self.database}.{name}").schema
+            schema = T.StructType([T.StructField(f.name, T.LongType() if f.name in partition_by else f.dataType) for f in found])
+            self.spark.sql(f"DROP TABLE {self.qualified(name)}")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        partitions = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)}) " if partition_by else ""
+        self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet {partitions}LOCATION '{self.path(name)}'")
+        if partition_by:
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
 
     def drop(self, name: str) -> None:
@@ -187,6 +197,7 @@ class Lake:
         return df.select(*columns) if columns else df
 
     def read_entity(self, name: str, entity: S.Entity) -> DataFrame:
+        self.attach(name, entity.schema())
         return self.read_table(name, entity.columns)
 
     def publish_view(self, name: str, sql: str) -> DataFrame:

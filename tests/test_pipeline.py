@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from healthlake import schema as S
 from healthlake.plans import views, workflow
+from healthlake.plans.inputs import staged
+from healthlake.sources.extracts import FORMAT_SETTING
 from healthlake.sources.lake import Lake
 
 
@@ -62,6 +64,54 @@ def test_rebuild_state_replaces_only_that_state(spark, source):
     assert rebuilt == _rows(clean)
 
 
+def _forget_tables(lake):
+    """Leaves only the files, as the next session finds them when no catalog outlives a session."""
+    for entity in S.ENTITIES:
+        lake.drop(entity.name)
+
+
+def test_rebuild_state_in_a_later_session_keeps_other_states(spark, source):
+    workflow.build_model(spark, source)
+    lake = Lake.for_source(spark, source)
+    before = {e.name: _rows(lake.read_entity(e.name, e)) for e in S.ENTITIES}
+    _forget_tables(lake)
+    workflow.rebuild_state(spark, source, 25)
+    for e in S.ENTITIES:
+        stored = lake.read_entity(e.name, e)
+        assert dict(stored.dtypes)["_STATE"] == "bigint"
+        assert _rows(stored) == before[e.name]
+    _forget_tables(lake)
+    assert dict(lake.read_table("member").dtypes)["_STATE"] == "bigint"
+
+
+def test_rebuild_removes_a_state_that_left_the_extracts(spark, source):
+    workflow.build_model(spark, source)
+    lake = Lake.for_source(spark, source)
+    others = {e.name: _rows(lake.read_entity(e.name, e).filter("_STATE <> 25")) for e in S.ENTITIES}
+    corrected = tempfile.mkdtemp(prefix="corrected-")
+    for year in S.MODEL_YEARS:
+        name = f"survey_{year}.parquet"
+        spark.read.parquet(os.path.join(source, name)).filter("_STATE <> 25").write.parquet(os.path.join(corrected, name))
+    workflow.build_entities(lake, staged(spark, corrected), states=[25])
+    for e in S.ENTITIES:
+        assert _rows(lake.read_entity(e.name, e)) == others[e.name]
+
+
+def test_csv_extracts_build_the_same_model(spark, source):
+    expected = _rows(workflow.build_model(spark, source))
+    tables = {e.name: _rows(Lake.for_source(spark, source).read_entity(e.name, e)) for e in S.ENTITIES}
+    folder = tempfile.mkdtemp(prefix="csv-extracts-")
+    for year in S.MODEL_YEARS:
+        spark.read.parquet(os.path.join(source, f"survey_{year}.parquet")).write.option("header", True).csv(os.path.join(folder, f"survey_{year}.csv"))
+    spark.conf.set(FORMAT_SETTING, "csv")
+    try:
+        assert _rows(workflow.build_model(spark, folder)) == expected
+    finally:
+        spark.conf.unset(FORMAT_SETTING)
+    lake = Lake.for_source(spark, folder)
+    assert {e.name: _rows(lake.read_entity(e.name, e)) for e in S.ENTITIES} == tables
+
+
 def test_trial_cleanse_keeps_fifty_rows_on_rerun(spark, source):
     first = _rows(workflow.trial_cleanse(spark, source))
     second = workflow.trial_cleanse(spark, source)
@@ -86,12 +136,14 @@ def test_views_reflect_current_table_contents(spark, source):
     assert spark.table(f"{lake.database}.v_smoking_men").collect()[0][0] == 3.0
 
 
-def test_stage_survey_years_is_partitioned_by_year(spark, source):
-    staged = workflow.stage_survey_years(spark, source)
+def test_stage_survey_years_is_partitioned_by_year_without_a_shuffle(spark, source, monkeypatch):
+    monkeypatch.setattr("healthlake.sources.lake._balanced", None)  # would fail if it were called
+    assert "Exchange" not in staged(spark, source, S.STAGED_YEARS)._jdf.queryExecution().executedPlan().toString()
+    rows = workflow.stage_survey_years(spark, source)
     lake = Lake.for_source(spark, source)
     folders = sorted(f for f in os.listdir(lake.path("staging")) if f.startswith("YEAR="))
     assert folders == [f"YEAR={y}" for y in S.STAGED_YEARS]
-    counts = {r.YEAR: r["count"] for r in staged.groupBy("YEAR").count().collect()}
+    counts = {r.YEAR: r["count"] for r in rows.groupBy("YEAR").count().collect()}
     for y in S.STAGED_YEARS:
         assert counts[y] == spark.read.parquet(os.path.join(source, f"survey_{y}.parquet")).count()
 
@@ -99,6 +151,10 @@ def test_stage_survey_years_is_partitioned_by_year(spark, source):
 def test_run_workflow_writes_every_step(spark, source):
     steps = {r.TABLE_NAME: r.ROW_COUNT for r in workflow.run_workflow(spark, source).collect()}
     assert set(steps) >= {"staging", "member", "demographic", "tobacco_use", "key_checks"}
+    lake = Lake.for_source(spark, source)
+    assert all(lake.is_view(name) for name in views.VIEWS)
+    assert spark.table(f"{lake.database}.v_smoking_men").count() == 1
+    assert len(glob.glob(os.path.join(lake.root, "audit", "2*", "demographic"))) == 1
     built = {r.ENTITY: r.ROW_COUNT for r in workflow.build_model(spark, source).collect()}
     assert all(steps[name] == rows for name, rows in built.items())
 
