@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from healthlake import schema as S
-from healthlake.sources.extracts import extract_path, read_extract
+from healthlake.sources.extracts import extract_format, extract_path, read_extract
 
 
 def _extract(spark: SparkSession, source_dir: str, year: int) -> DataFrame:
-    return read_extract(spark, extract_path(source_dir, year))
+    return read_extract(spark, extract_path(source_dir, year, extract_format(spark)))
 
 
 def first_rows(df: DataFrame, by: str, n: int) -> DataFrame:

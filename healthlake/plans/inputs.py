@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from healthlake import schema as S
 from healthlake.operators.cleanse import cleanse
 from healthlake.operators.model import model_entity, project_entity
-from healthlake.sources.extracts import extract_path, read_extract, read_extracts
+from healthlake.sources.extracts import extract_format, extract_path, read_extract, read_extracts
 
 
 def staged(
@@ -46,7 +46,7 @@ def year_rows(
     states: Iterable[int] | None = None,
 ) -> DataFrame:
     """One year's rows of an entity as whole codes, repeated rows kept."""
-    rows = read_extract(spark, extract_path(source_dir, year), year, columns=entity.columns)
+    rows = read_extract(spark, extract_path(source_dir, year, extract_format(spark)), year, columns=entity.columns)
     return project_entity(rows, entity, states)
 
 

@@ -18,9 +18,26 @@ from pyspark.sql import functions as F
 from healthlake import schema as S
 
 
-def extract_path(source_dir: str, year: int, fmt: str = "parquet") -> str:
-    """Location of one yearly extract: ``<source_dir>/survey_<year>.<fmt>``."""
-    return f"{source_dir.rstrip('/')}/survey_{year}.{fmt}"
+#: Spark setting that tells jobs in which format the extracts arrive: parquet (default) or csv.
+FORMAT_SETTING = "spark.healthlake.extracts.format"
+
+
+def extract_format(spark: SparkSession) -> str:
+    return spark.conf.get(FORMAT_SETTING, "parquet")
+
+
+def extract_path(source_dir: str, year: int | str, fmt: str = "parquet") -> str:
+    """Pattern of a year's extract files, the same for batch jobs and streams.
+
+    A year comes as ``survey_<year>.<fmt>``, a file or a folder of part files,
+    and may be followed by more, named ``survey_<year>_<anything>.<fmt>``.
+    """
+    return f"{source_dir.rstrip('/')}/survey_{year}{{.{fmt},_*.{fmt}}}"
+
+
+def year_in_path(path: Column) -> Column:
+    """The survey year in the path of an extract file or of a part file in its folder."""
+    return F.regexp_extract(path, r"survey_(\d{4})(?:_[^/]*)?\.\w+(?:/[^/]+)?$", 1).cast("long")
 
 
 def conform_extract(
@@ -59,15 +76,17 @@ def conform_extract(
 
 
 def read_extract(
-    spark: SparkSession, path: str, year: int | None = None, fmt: str = "parquet",
+    spark: SparkSession, path: str, year: int | None = None, fmt: str | None = None,
     columns: Sequence[str] = S.EXTRACT_COLUMNS,
 ) -> DataFrame:
     """Read one yearly extract under the canonical double schema.
 
     CSV files are read with their header and without type inference (which
     would cost a second pass over the file and turns an all-blank column into
-    strings); every column is then cast to double by name.
+    strings); every column is then cast to double by name.  The format is that
+    of the session's jobs unless given.
     """
+    fmt = fmt or extract_format(spark)
     if fmt == "parquet":
         raw = spark.read.parquet(path)
     elif fmt == "csv":
@@ -81,7 +100,7 @@ def read_extracts(
     spark: SparkSession,
     source_dir: str,
     years: Iterable[int] = S.STAGED_YEARS,
-    fmt: str = "parquet",
+    fmt: str | None = None,
     columns: Sequence[str] = S.EXTRACT_COLUMNS,
 ) -> DataFrame:
     """Stack several yearly extracts by column name, with a ``YEAR`` column.
@@ -90,18 +109,33 @@ def read_extracts(
     into every file separately before the union.  ``columns`` limits the
     projection to what a job needs.
     """
+    fmt = fmt or extract_format(spark)
     frames = [read_extract(spark, extract_path(source_dir, y, fmt), y, fmt, columns) for y in years]
     return reduce(DataFrame.unionByName, frames)
 
 
 def read_raw_extract(spark: SparkSession, source_dir: str, year: int) -> DataFrame:
-    """One yearly extract as published: its own column names and order."""
+    """One yearly extract as published: its own column names and order, all doubles."""
+    fmt = extract_format(spark)
+    if fmt == "csv":
+        raw = spark.read.option("header", True).csv(extract_path(source_dir, year, fmt))
+        return raw.select(*[F.col(c).cast("double").alias(c) for c in raw.columns])
     return spark.read.parquet(extract_path(source_dir, year))
 
 
+#: Columns of the codebook, declared so that a CSV copy needs no type inference.
+CODEBOOK_SCHEMA = (
+    "variable string, first_year long, last_year long, code_low double, code_high double, "
+    "meaning string, question string, note string"
+)
+
+
 def read_codebook(spark: SparkSession, source_dir: str) -> DataFrame:
     """The codebook: allowed code ranges per variable and year range."""
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/codebook.parquet")
+    path = f"{source_dir.rstrip('/')}/codebook"
+    if extract_format(spark) == "csv":
+        return spark.read.schema(CODEBOOK_SCHEMA).option("header", True).csv(f"{path}.csv")
+    return spark.read.parquet(f"{path}.parquet")
 
 
 def state_range(states: Iterable[int], column: str = "_STATE") -> Column:

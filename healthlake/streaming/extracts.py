@@ -1,9 +1,10 @@
 """Extract files as a stream: new yearly files are picked up as they land.
 
-The stream reads Parquet files matching ``survey_<year>.parquet`` under one
-declared schema (never inferred), so every file lines up by column name and
-an older column spelling fills its canonical column.  The survey year comes
-from each file's name.
+The stream finds Parquet files by the rule of the batch readers (a file or a
+folder of part files per delivery, several deliveries per year) and reads them
+under one declared schema (never inferred), so every file lines up by column
+name and an older column spelling fills its canonical column.  The survey year
+comes from each file's path.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from healthlake import schema as S
-from healthlake.sources.extracts import conform_extract
+from healthlake.sources.extracts import conform_extract, extract_path, year_in_path
 
 
 def stream_schema() -> T.StructType:
@@ -26,23 +27,20 @@ def stream_schema() -> T.StructType:
 
 def extract_pattern(landing_dir: str, years: Iterable[int] | None = None) -> str:
     """Glob of the extract files under ``landing_dir`` (optionally some years only)."""
-    stem = "*" if years is None else "{" + ",".join(str(y) for y in years) + "}"
-    return f"{landing_dir.rstrip('/')}/survey_{stem}.parquet"
+    return extract_path(landing_dir, "[0-9]" * 4 if years is None else "{" + ",".join(str(y) for y in years) + "}")
 
 
 def read_extract_stream(
     spark: SparkSession, landing_dir: str, years: Iterable[int] | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """A streaming DataFrame of extract rows with ``YEAR`` and the canonical columns.
 
-    ``files_per_batch`` bounds each micro-batch, so a backlog of files is
-    processed in steps whose progress is committed one by one.
+    A micro-batch takes all files that have arrived, unless ``files_per_batch``
+    cuts a backlog into steps that are committed one by one.
     """
-    raw = (
-        spark.readStream.schema(stream_schema())
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(extract_pattern(landing_dir, years))
-    )
-    year = F.regexp_extract(F.col("_metadata.file_path"), r"survey_(\d{4})[^/]*$", 1)
-    return conform_extract(raw, year.cast("long"))
+    reader = spark.readStream.schema(stream_schema())
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    raw = reader.parquet(extract_pattern(landing_dir, years))
+    return conform_extract(raw, year_in_path(F.col("_metadata.file_path")))

@@ -27,7 +27,7 @@ CHECKPOINT_VERSION = "v1"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def stream_stage_extracts(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def stream_stage_extracts(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Append arriving extract files to the staging table, each file exactly once.
 
     The file sink records every committed batch in its own log and the
@@ -59,7 +59,7 @@ def tobacco_state_averages(rows: DataFrame) -> DataFrame:
     )
 
 
-def stream_state_tobacco(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
+def stream_state_tobacco(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Keep per-state tobacco averages current while 2011-2013 interview rows stream in.
 
     Each row is cut to the tobacco columns and rounded; a row equal to any
