@@ -57,8 +57,3 @@ def model_entity(
     so a large group of identical copies collapses map-side.
     """
     return project_entity(staged, entity, states).distinct()
-
-
-def model_member(staged: DataFrame, states: Iterable[int] | None = None) -> DataFrame:
-    """Every respondent once: distinct (_STATE, SEQNO)."""
-    return model_entity(staged, S.MEMBER, states)

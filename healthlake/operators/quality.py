@@ -17,10 +17,6 @@ from healthlake import schema as S
 #: Key candidates tried on the raw extracts, with the columns they consist of.
 STAGING_KEY_CANDIDATES = {"SEQNO": ("SEQNO",), "_PSU": ("_PSU",), "_STATE,SEQNO": ("_STATE", "SEQNO")}
 
-#: Largest codebook (rows) that is broadcast to every task; a larger one is
-#: joined the ordinary way.
-CODEBOOK_BROADCAST_ROWS = 100_000
-
 #: Probe questions once used as join columns between two years, by year.
 NULL_PROBES = ((2011, "ASTHNOW"), (2012, "PREGNANT"), (2011, "LASTSMK2"))
 
@@ -156,14 +152,14 @@ def domain_violations(
     """Raw values the codebook does not allow for their question and year.
 
     Each extract is unpivoted and counted per (column, value) first, so the
-    check against the codebook sees one row per distinct code.  The codebook
-    holds one row per allowed code range; it is counted first and broadcast
-    only when that count is small, otherwise joined by the planner's choice.
-    Columns match the codebook by the name the year's table uses (the
-    variable names, at most one per survey column, are read to the Spark driver to
-    choose which columns to unpivot).
+    check against the codebook sees one row per distinct code.  Columns match
+    the codebook by the name the year's table uses.  Which of the extracts'
+    columns the codebook knows is read to the Spark driver: at most as many
+    names as there are columns.
     """
-    variables = {r[0] for r in codebook.select("variable").distinct().collect()}
+    names = sorted({c for raw in extracts.values() for c in raw.columns})
+    known = codebook.where(F.col("variable").isin(names)).select("variable").distinct()
+    variables = {r[0] for r in known.collect()}
     rules = (
         codebook.select(
             F.col("variable").alias("_var"),
@@ -173,8 +169,6 @@ def domain_violations(
             F.col("code_high").alias("_high"),
         )
     )
-    if codebook.count() <= CODEBOOK_BROADCAST_ROWS:
-        rules = F.broadcast(rules)
     frames = []
     for year, raw in extracts.items():
         cols = [c for c in raw.columns if c in variables]

@@ -158,11 +158,6 @@ def pair_counts(
     )
 
 
-def in_cohort(df: DataFrame, cohort: DataFrame, key: Sequence[str] = S.KEY) -> DataFrame:
-    """Rows of ``df`` whose key occurs in ``cohort`` (each row once): a semi join."""
-    return df.join(cohort.select(*key), list(key), "left_semi")
-
-
 def top_per_key(
     df: DataFrame, keys: Sequence[str | Column], order: Sequence[Column], k: int
 ) -> DataFrame:

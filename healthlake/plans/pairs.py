@@ -55,10 +55,15 @@ def same_health_in_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def care_with_health(spark: SparkSession, source_dir: str) -> DataFrame:
     """2011 state-48 health-care rows left-joined to health-status rows on the
-    respondent: twelve health-care sequence numbers."""
-    x = _rows(spark, source_dir, 2011, S.HEALTH_CARE)
-    y = _rows(spark, source_dir, 2011, S.HEALTH_STATUS)
-    return _pairs(x, y, [("_STATE", "_STATE"), ("SEQNO", "SEQNO")], "left", "x.SEQNO")
+    respondent: twelve health-care sequence numbers.
+
+    Every left row has at least one joined row, so the first twelve left rows
+    hold the first twelve pairs; only their respondents are looked up.
+    """
+    x = _rows(spark, source_dir, 2011, S.HEALTH_CARE).orderBy(F.col("SEQNO").asc_nulls_first()).limit(SHOWN)
+    respondents = F.broadcast(x.select(*S.KEY).distinct())
+    y = _rows(spark, source_dir, 2011, S.HEALTH_STATUS).select(*S.KEY).join(respondents, list(S.KEY), "left_semi")
+    return x.join(y, list(S.KEY), "left").orderBy(F.col("SEQNO").asc_nulls_first()).limit(SHOWN).select("SEQNO")
 
 
 def demographic_tobacco_pairs(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -55,6 +55,12 @@ def test_whole_rounds_halves_away_from_zero(spark):
     assert _apply(spark, values, whole, "double") == [2, 3, 3, -3, 48, None]
 
 
+def test_whole_equals_rounding_near_halves(spark):
+    near = [0.49999999999999994, 0.5, 1.4999999999999998, 1.5, 2.5000000000000004, 201100000001.5, 0.0, None]
+    df = spark.createDataFrame([(s * v if v is not None else None,) for v in near for s in (1, -1)], "x double")
+    assert all(a == b for a, b in df.select(whole("x"), F.round("x").cast("long")).collect())
+
+
 @pytest.mark.parametrize(
     "answers_in, answers_out",
     [

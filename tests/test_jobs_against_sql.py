@@ -13,6 +13,8 @@ import os
 import duckdb
 import pytest
 
+from healthlake import schema as S
+from healthlake.plans.inputs import cleansed
 from healthlake.plans import analyses, checks, explore, fieldwork, pairs, states, views, workflow
 from healthlake.streaming import jobs as streaming
 
@@ -162,3 +164,30 @@ def test_comparison_detects_a_changed_row(spark, sf001):
     shifted = f"SELECT _STATE, GENHLTH, PAIRS + (GENHLTH = 1)::BIGINT AS PAIRS, AVERAGE_SMOKDAY2 FROM ({sql})"
     only_job, only_sql = _same_rows(con, got, shifted)
     assert only_job > 0 and only_job == only_sql
+
+
+@pytest.mark.parametrize("job, column", [
+    (analyses.smoking_by_children, "AVERAGE_SMOKDAY2"),
+    (analyses.smoking_spread_by_education, "STANDARD_DEVIATION_SMOKDAY2"),
+    (views.v_income_health_married, "INCOME2"),
+], ids=lambda x: getattr(x, "__name__", x))
+def test_rows_come_in_order_of_the_sort_value(spark, sf01, job, column):
+    values = [r[column] for r in job(spark, sf01).collect()]
+    assert len(set(values)) > 2
+    assert values == sorted(values, key=lambda v: (v is not None, v))
+
+
+def test_divorced_view_is_ordered_by_the_general_health_it_hides(spark, sf01):
+    people = cleansed(spark, sf01, S.DEMOGRAPHIC, [48]).filter("INCOME2 NOT IN (77, 99)")
+    divorced = cleansed(spark, sf01, S.DEMOGRAPHIC, [48]).filter("MARITAL = 2").select(*S.KEY).distinct()
+    health = cleansed(spark, sf01, S.HEALTH_STATUS, [48]).filter("MENTHLTH NOT IN (77, 88, 99)")
+    pairs_seen = people.join(divorced, list(S.KEY), "left_semi").join(health, list(S.KEY)).select("GENHLTH", "INCOME2", "MENTHLTH")
+    by_rating: dict = {}
+    for rating, *row in pairs_seen.collect():
+        by_rating.setdefault(rating, []).append(tuple(row))
+    assert len(by_rating) > 2
+    rows = [tuple(r) for r in views.v_income_mental_divorced(spark, sf01).collect()]
+    for rating in sorted(by_rating):
+        part, rows = rows[:len(by_rating[rating])], rows[len(by_rating[rating]):]
+        assert sorted(part) == sorted(by_rating[rating])
+    assert not rows

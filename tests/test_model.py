@@ -11,7 +11,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from healthlake import schema as S
-from healthlake.operators.model import model_entity, model_member
+from healthlake.operators.model import model_entity
 from healthlake.sources.extracts import conform_extract, read_extract, read_extracts, state_range
 
 
@@ -60,7 +60,7 @@ def test_model_drops_exact_repeats_across_years_and_keeps_conflicts(spark):
     model = model_entity(staged, S.HEALTH_STATUS)
     got = sorted(tuple(r) for r in model.collect())
     assert got == [(1, 25, 5, 2, 2), (1, 48, 2, 88, None), (2, 48, 3, 1, 1), (2, 48, 4, 1, 1)]
-    members = sorted(tuple(r) for r in model_member(staged).collect())
+    members = sorted(tuple(r) for r in model_entity(staged, S.MEMBER).collect())
     assert members == [(25, 1), (48, 1), (48, 2)]
 
 

@@ -139,11 +139,3 @@ def test_hot_key_costs_a_product_not_a_cross_product(spark):
     assert {g: p for g, (p, _) in rows.items()} == {g: (n // 3) * n for g in range(3)}
     assert all(a == pytest.approx(mean_m) for _, a in rows.values())
     assert elapsed < 60
-
-
-def test_in_cohort_keeps_each_row_once(spark):
-    from healthlake.operators.relational import in_cohort
-
-    rows = spark.createDataFrame([(48, 1, 3), (48, 1, 3), (48, 2, 1), (25, 1, 2)], "_STATE long, SEQNO long, M long")
-    cohort = spark.createDataFrame([(48, 1), (48, 1), (25, 9)], "_STATE long, SEQNO long")
-    assert sorted(tuple(r) for r in in_cohort(rows, cohort).collect()) == [(48, 1, 3), (48, 1, 3)]
