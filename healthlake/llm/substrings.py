@@ -1,63 +1,91 @@
 """Removal of passages that repeat across documents.
 
-Lines are cut into sentences, and the normalised sentences are hashed.  Of
-each hash the occurrence in the document with the smallest id counts as the
-original.  A passage goes when it is a run of sentences that are all repeats
-and together are long enough; shorter repeats, such as a greeting or a stock
+Texts are cut into units: lines, their sentences, and in long sentences pieces
+that end behind certain words, chosen by hash.  The normalised units are
+hashed.  As the cuts depend on nothing but the words beside them, a passage is
+cut alike wherever it stands, even when it was pasted into a sentence.  Of each
+hash the occurrence in the document with the smallest id counts as the
+original.  A passage goes when it is a run of units that are all repeats and
+together are long enough; shorter repeats, such as a greeting or a stock
 phrase, stay.
 """
 
 from __future__ import annotations
 
-import re
-
+import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from healthlake.llm.common import row_key, saved
-from healthlake.llm.decontaminate import words_of
+from healthlake.llm.word_hashes import SPACE, hashed, pieces
 
-#: Runs of repeated sentences with fewer words stay.
+#: Runs of repeated units with fewer words stay.
 MIN_WORDS = 20
-#: Shorter sentences are no evidence; they go only in the middle of a repeated passage.
-MIN_SENTENCE = 3
+#: Units with fewer words are no evidence; they go only in the middle of a repeated passage.
+MIN_UNIT = 3
+#: One word in so many ends a unit.
+CUT_EVERY = 16
+#: Units end after so many words at the latest, so that one word over and over makes many equal units.
+LONGEST = 32
+
+_AS_IS = bytes(range(256))
+_END = 10
+#: Lower-cases A-Z, marks the ends of sentences and lines, and drops other ASCII punctuation.
+_NORMAL = np.array([
+    _END if chr(c) in ".!?\n" else c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else SPACE for c in range(256)
+], np.uint8)
+_BLANK = np.array([c == 32 or 9 <= c <= 13 for c in range(256)])
 
-_BORDER = re.compile(rb"(?<=[.!?])[ \t\r]+|\n+")
 _UNITS = T.ArrayType(T.StructType().add("hash", "long").add("start", "integer").add("end", "integer").add("words", "integer"))
 _CLEANED = T.StructType().add("text", "string").add("removed", T.ArrayType(T.StructType().add("start", "integer").add("end", "integer")))
 
 
-def units_of(text: bytes | None) -> list[tuple[int, int, int, int]]:
-    """(hash, start, end, words) of the sentences of a UTF-8 text, offsets in bytes."""
-    text = text or b""
-    borders = [m.span() for m in _BORDER.finditer(text)]
-    found = []
-    for start, end in zip([0, *[b for _, b in borders]], [*[a for a, _ in borders], len(text)]):
-        words = words_of(text[start:end])
-        if len(words) >= MIN_SENTENCE:
-            number = xxhash.xxh3_64_intdigest(b" ".join(words))
-            found.append((number - (1 << 64) if number >> 63 else number, start, end, len(words)))
-    return found
+def units_of(texts: list[bytes | None]) -> tuple[np.ndarray, ...]:
+    """Units of UTF-8 texts as columns: text, hash, start, end, words; offsets in bytes.
+
+    A unit begins and ends at white space, so that it holds whole words with
+    their punctuation.
+    """
+    found, before = [], 0
+    for buffer, starts in pieces(texts, _AS_IS):
+        normal = _NORMAL[buffer]
+        *_, words, places = hashed(np.where(normal == _END, np.uint8(SPACE), normal))
+        if len(words):
+            borders = np.unique(np.concatenate((starts, np.flatnonzero(normal == _END) + 1)))
+            sentence = np.searchsorted(borders, places + 1, "right")
+            mixed = (words ^ (words >> np.uint32(15))) * np.uint32(2654435761)
+            ends_unit = (mixed >> np.uint32(8)) % np.uint32(CUT_EVERY) == 0
+            first = np.flatnonzero(np.concatenate(([True], (sentence[1:] != sentence[:-1]) | ends_unit[:-1])))
+            place = np.arange(len(words)) - np.repeat(first, np.diff(np.append(first, len(words))))
+            place %= LONGEST
+            first = np.flatnonzero(place == 0)
+            count = np.diff(np.append(first, len(words)))
+            word = (words.astype(np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15) ^ (place.astype(np.uint64) + np.uint64(1)) * np.uint64(0xC2B2AE3D27D4EB4F)
+            word = (word ^ (word >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
+            number = np.add.reduceat(word ^ (word >> np.uint64(32)), first).view(np.int64)
+            blank = np.flatnonzero(_BLANK[buffer])
+            start = blank[np.searchsorted(blank, places[first], "right") - 1] + 1
+            end = blank[np.searchsorted(blank, places[first + count - 1] + 1)]
+            text = np.searchsorted(starts, places[first], "right") - 1
+            own = starts[text] + 1  # each text stands behind a space
+            kept = count >= MIN_UNIT
+            found.append([c[kept] for c in (text + before, number, start - own, end - own, count)])
+        before += len(starts)
+    return tuple(np.concatenate(c) for c in zip(*found)) if found else tuple(np.empty(0, np.int64) for _ in range(5))
 
 
 @F.arrow_udf(_UNITS)
 def _units(texts: pa.Array) -> pa.Array:
+    text, *columns = units_of(texts.cast(pa.binary()).to_pylist())
     unit = pa.struct([("hash", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32())])
-    rows = [units_of(t) for t in texts.cast(pa.binary()).to_pylist()]
-    offsets, columns = [0], ([], [], [], [])
-    for row in rows:
-        for column, values in zip(columns, zip(*row)):
-            column += values
-        offsets.append(offsets[-1] + len(row))
-    values = pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, unit)], fields=list(unit))
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+    values = pa.StructArray.from_arrays([pa.array(c).cast(f.type) for c, f in zip(columns, unit)], fields=list(unit))
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32()), values)
 
 
 def passages(repeats: list[dict], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
-    """Byte spans of the runs of repeated sentences with enough words."""
+    """Byte spans of the runs of repeated units with enough words."""
     runs: list[list[int]] = []
     last = None
     for unit in sorted(repeats, key=lambda u: u["pos"]):
@@ -67,7 +95,11 @@ def passages(repeats: list[dict], min_words: int = MIN_WORDS) -> list[tuple[int,
         else:
             runs.append([unit["start"], unit["end"], unit["words"]])
         last = unit["pos"]
-    return [(start, end) for start, end, words in runs if words >= min_words]
+    spans: list[tuple[int, int]] = []
+    for start, end, words in runs:
+        if words >= min_words:  # words joined by punctuation may belong to two units
+            spans.append((max(start, spans[-1][1]) if spans else start, end))
+    return spans
 
 
 def _cut(text: bytes, spans: list[tuple[int, int]]) -> dict:
@@ -92,18 +124,18 @@ def _without(texts: pa.Array, repeats: pa.Array) -> pa.Array:
 
 
 def repeated_units(docs: DataFrame) -> DataFrame:
-    """(row, units): per row hash the sentences that occur earlier, in another document or the same.
+    """(row, units): per row hash the units that occur earlier, in another document or the same.
 
     The earliest occurrence is the one with the smallest doc_id (null last),
     then row hash, then position.  Rows that repeat exactly share a hash and
     count as one document.
     """
-    units = saved(docs.select(row_key(docs).alias("row"), "doc_id", _units(F.col("text")).alias("units")), "sentences")
+    units = saved(docs.select(row_key(docs).alias("row"), "doc_id", _units(F.col("text")).alias("units")), "units")
     each = units.select("row", "doc_id", F.posexplode("units").alias("pos", "unit"))
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", "pos")
     first = saved(
         each.groupBy(F.col("unit.hash").alias("hash")).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first"),
-        "first-sentences",
+        "first-units",
     )
     later = each.withColumn("hash", F.col("unit.hash")).join(first, "hash").where(~((F.col("row") == F.col("first.row")) & (F.col("pos") == F.col("first.pos"))))
     return saved(
