@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from healthlake import schema as S
+from healthlake.functions import whole
 from healthlake.operators import quality as Q
-from healthlake.plans.inputs import cleansed, cleansed_sql, modelled, modelled_sql
-from healthlake.sources.extracts import read_codebook, read_raw_extract
+from healthlake.plans.inputs import cleansed, cleansed_sql, modelled, modelled_sql, staged_sql
+from healthlake.sources.extracts import read_codebook, read_extracts, read_raw_extract
 
 
 def _raw(spark: SparkSession, source_dir: str, years) -> dict[int, DataFrame]:
@@ -61,6 +63,19 @@ def conflicting_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     return Q.conflicting_duplicates({e.name: modelled(spark, source_dir, e) for e in S.ANSWER_ENTITIES})
 
 
+def respondent_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The survey years and states in which every sequence number occurs.
+
+    A number held by several states shows why a respondent's key must include
+    the state.  Both lists are bounded by the years and state codes there are.
+    """
+    rows = read_extracts(spark, source_dir, S.STAGED_YEARS, columns=S.KEY)
+    seen = rows.groupBy(whole("SEQNO").alias("SEQNO")).agg(
+        F.sort_array(F.collect_set("YEAR")).alias("YEARS"), F.sort_array(F.collect_set(whole("_STATE"))).alias("STATES")
+    )
+    return seen.select("SEQNO", "YEARS", "STATES", F.size("STATES").cast("long").alias("RESPONDENTS"))
+
+
 # -- the same results as SQL over the extract tables --------------------------------
 def _staging_key_sql(year: int) -> str:
     rows = []
@@ -173,3 +188,8 @@ CONFLICTING_DUPLICATES_SQL = "\nUNION ALL\n".join(
     f"FROM ({modelled_sql(e)}) GROUP BY _STATE, SEQNO HAVING count(*) > 1"
     for e in S.ANSWER_ENTITIES
 )
+
+RESPONDENT_HISTORY_SQL = f"""
+SELECT CAST(round(SEQNO) AS BIGINT) AS SEQNO, list_sort(list(DISTINCT CAST(YEAR AS BIGINT))) AS YEARS,
+       list_sort(list(DISTINCT CAST(round(_STATE) AS BIGINT))) AS STATES, count(DISTINCT round(_STATE)) AS RESPONDENTS
+FROM ({staged_sql(S.STAGED_YEARS)}) GROUP BY 1"""

@@ -19,6 +19,7 @@ from healthlake.plans import analyses, checks, explore, fieldwork, pairs, states
 from healthlake.streaming import jobs as streaming
 
 JOBS = [
+    (checks.respondent_history, checks.RESPONDENT_HISTORY_SQL),
     (workflow.stage_survey_years, workflow.STAGE_SURVEY_YEARS_SQL),
     (workflow.model_member, workflow.MODEL_MEMBER_SQL),
     (workflow.model_demographic, workflow.MODEL_DEMOGRAPHIC_SQL),
