@@ -1,7 +1,5 @@
 import gzip
 
-from pyspark.sql import functions as F
-
 from healthlake.llm import warc
 from healthlake.llm.common import scratch_path
 
