@@ -15,11 +15,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from healthlake.plans import analyses, checks, explore, fieldwork, pairs, risk, states, views, workflow
+from healthlake.plans import analyses, audit, checks, explore, factors, fieldwork, growth, labels, pairs, respondents, risk, states, views, workflow
 from healthlake.sources.extracts import FORMAT_SETTING
 from healthlake.streaming import jobs as streaming
 
-JOB_MODULES = (workflow, checks, explore, pairs, analyses, views, states, fieldwork, risk, streaming)
+JOB_MODULES = (workflow, checks, explore, pairs, analyses, views, states, fieldwork, factors, labels, respondents, audit, growth, risk, streaming)
 
 
 def find_job(name: str):

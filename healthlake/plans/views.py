@@ -12,7 +12,10 @@ all key-equal pairs without enumerating them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from healthlake import schema as S
 from healthlake.plans.inputs import cleansed_sql, staged
@@ -96,6 +99,29 @@ def publish_views(lake: Lake, names=None) -> dict[str, DataFrame]:
     return {name: lake.publish_view(name, VIEWS[name][0]) for name in (names or VIEWS)}
 
 
+def publish_stored(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish all views over the stored entity tables and return their figures.
+
+    Tables that are there already are used as they are; only missing ones are
+    built.  One row per row of each view: VIEW_NAME, GROUP_CODE (its first
+    column, null for views without groups) and RESULT (its last column).
+    """
+    lake = Lake.for_source(spark, source_dir)
+    needed = dict.fromkeys(e for _, entities in VIEWS.values() for e in entities)
+    missing = [e for e in needed if not lake.holds(e.name)]
+    if missing:
+        write_entities(lake, staged(spark, source_dir), missing)
+    for entity in needed:
+        lake.attach(entity.name, entity.schema())
+    figures = []
+    for name, view in publish_views(lake).items():
+        group = F.col(view.columns[0]) if len(view.columns) > 1 else F.lit(None)
+        figures.append(view.select(
+            F.lit(name).alias("VIEW_NAME"), group.cast("long").alias("GROUP_CODE"), F.col(view.columns[-1]).cast("double").alias("RESULT")
+        ))
+    return reduce(DataFrame.unionByName, figures)
+
+
 def publish(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Rebuild the cleansed tables view ``name`` reads, then publish and return it."""
     sql, entities = VIEWS[name]
@@ -182,3 +208,18 @@ V_SMOKING_MEN_SQL = _by_sex_sql(1, "AVERAGE_SMOKDAY2_MEN")
 V_SMOKING_WOMEN_SQL = _by_sex_sql(2, "AVERAGE_SMOKDAY2_WOMEN")
 V_INCOME_HEALTH_MARRIED_SQL = _income_sql(1, "GENHLTH", "l.GENHLTH NOT IN (7, 9)", "e.INCOME2")
 V_INCOME_MENTAL_DIVORCED_SQL = _income_sql(2, "MENTHLTH", "l.MENTHLTH NOT IN (77, 88, 99)", "l.GENHLTH")
+
+_PUBLISHED = {
+    "v_smoking_general_health": (V_SMOKING_GENERAL_HEALTH_SQL, "GENHLTH", "AVERAGE_SMOKDAY2"),
+    "v_smoking_physical_health": (V_SMOKING_PHYSICAL_HEALTH_SQL, "PHYSHLTH", "AVERAGE_SMOKDAY2"),
+    "v_smoking_mental_health": (V_SMOKING_MENTAL_HEALTH_SQL, "MENTHLTH", "AVERAGE_SMOKDAY2"),
+    "v_smoking_education": (V_SMOKING_EDUCATION_SQL, "EDUCA", "AVERAGE_SMOKDAY2"),
+    "v_smoking_men": (V_SMOKING_MEN_SQL, "NULL", "AVERAGE_SMOKDAY2_MEN"),
+    "v_smoking_women": (V_SMOKING_WOMEN_SQL, "NULL", "AVERAGE_SMOKDAY2_WOMEN"),
+    "v_income_health_married": (V_INCOME_HEALTH_MARRIED_SQL, "INCOME2", "GENHLTH"),
+    "v_income_mental_divorced": (V_INCOME_MENTAL_DIVORCED_SQL, "INCOME2", "MENTHLTH"),
+}
+PUBLISH_STORED_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS VIEW_NAME, CAST({group} AS BIGINT) AS GROUP_CODE, CAST({result} AS DOUBLE) AS RESULT FROM ({sql})"
+    for name, (sql, group, result) in _PUBLISHED.items()
+)

@@ -228,20 +228,24 @@ def trial_cleanse(spark: SparkSession, source_dir: str, rows: int = 50) -> DataF
     return write_clean(lake, stored, S.DEMOGRAPHIC, table="demographic_trial", run_id="trial")
 
 
-def stage_survey_years(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stack the five yearly extracts by name into one staging table.
+def stage_extracts(lake: Lake, source_dir: str, fmt: str | None = None) -> DataFrame:
+    """Replace the lake's staging table with the extracts in ``source_dir``.
 
-    Each extract is read under its own header, every survey column is
-    declared double, ``YEAR`` comes from the table name, and the table is
+    Each extract file is read under its own header, every survey column is
+    declared double, ``YEAR`` comes from the file's name, and the table is
     written partitioned by year.
     """
-    lake = Lake.for_source(spark, source_dir)
-    rows = read_extracts(spark, source_dir, S.STAGED_YEARS)
+    rows = read_extracts(lake.spark, source_dir, S.STAGED_YEARS, fmt)
     # Each scan holds one year, so rows are written where they are read.
     lake.write_table(rows, "staging", S.extract_schema(with_year=True), partition_by=("YEAR",), balance=False)
     return lake.read_table("staging", ("YEAR",) + S.EXTRACT_COLUMNS)
 
 
+def stage_survey_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stack the five yearly extracts by name into one staging table."""
+    return stage_extracts(Lake.for_source(spark, source_dir), source_dir)
+
+
 def run_workflow(spark: SparkSession, source_dir: str) -> DataFrame:
     """End-to-end run in dependency order: stage all years, then split, stack,
     cast, de-duplicate and cleanse every entity from the staged 2011-2013

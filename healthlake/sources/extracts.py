@@ -9,8 +9,10 @@ the interview year, which is the next year for late interviews).
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from typing import Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,6 +77,22 @@ def conform_extract(
     return raw.selectExpr(*exprs)
 
 
+def _csv_scans(spark: SparkSession, path: str) -> list[DataFrame]:
+    """The CSV files of an extract as strings, one scan for all that share a header.
+
+    Files may order their columns differently.  The part files of one folder
+    come from one writer, so a folder's header is read once; should a part
+    disagree with it after all, reading it fails.
+    """
+    reader = spark.read.option("header", True)
+    folders = {re.sub(r"(/survey_[^/]*\.csv)/[^/]*$", r"\1", unquote(f)) for f in spark.read.text(path).inputFiles()}
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for folder in sorted(folders):
+        by_header.setdefault(tuple(reader.csv(folder).columns), []).append(folder)
+    schemas = {header: ", ".join(f"`{c}` string" for c in header) for header in by_header}
+    return [reader.schema(schemas[h]).option("enforceSchema", False).csv(found) for h, found in by_header.items() if h]
+
+
 def read_extract(
     spark: SparkSession, path: str, year: int | None = None, fmt: str | None = None,
     columns: Sequence[str] = S.EXTRACT_COLUMNS,
@@ -88,12 +106,10 @@ def read_extract(
     """
     fmt = fmt or extract_format(spark)
     if fmt == "parquet":
-        raw = spark.read.parquet(path)
-    elif fmt == "csv":
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    else:
-        raise ValueError(f"unsupported extract format: {fmt}")
-    return conform_extract(raw, year, columns)
+        return conform_extract(spark.read.parquet(path), year, columns)
+    if fmt == "csv":
+        return reduce(DataFrame.unionByName, [conform_extract(raw, year, columns) for raw in _csv_scans(spark, path)])
+    raise ValueError(f"unsupported extract format: {fmt}")
 
 
 def read_extracts(
@@ -118,7 +134,7 @@ def read_raw_extract(spark: SparkSession, source_dir: str, year: int) -> DataFra
     """One yearly extract as published: its own column names and order, all doubles."""
     fmt = extract_format(spark)
     if fmt == "csv":
-        raw = spark.read.option("header", True).csv(extract_path(source_dir, year, fmt))
+        raw = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), _csv_scans(spark, extract_path(source_dir, year, fmt)))
         return raw.select(*[F.col(c).cast("double").alias(c) for c in raw.columns])
     return spark.read.parquet(extract_path(source_dir, year))
 

@@ -22,6 +22,7 @@ import os
 from dataclasses import dataclass
 from typing import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -155,6 +156,28 @@ class Lake:
                 rows=df,
             )
 
+    def replace_load(self, df: DataFrame, name: str, column: str, value: int) -> None:
+        """Replace the rows of an existing table where ``column = value`` with those of ``df``.
+
+        The table is partitioned by ``column`` and then by ``_STATE``; ``df`` has
+        all columns but ``column``.
+        """
+        data = ", ".join(f"`{c}`" for c in [*[c for c in df.columns if c != "_STATE"], "_STATE"])
+        self.spark.sql(
+            f"INSERT OVERWRITE TABLE {self.qualified(name)} PARTITION (`{column}` = {int(value)}, `_STATE`) ({data}) SELECT {data} FROM {{rows}}",
+            rows=_balanced(df, ("_STATE",)),
+        )
+
+    def holds(self, name: str) -> bool:
+        """Whether a table is stored in this lake, by this session or an earlier one."""
+        if self.exists(name):
+            return True
+        try:
+            self.spark.read.parquet(self.path(name))
+        except AnalysisException:
+            return False
+        return True
+
     def attach(self, name: str, schema: T.StructType | None = None, partition_by: tuple[str, ...] = ("_STATE",)) -> None:
         """Register a table written by an earlier session from its folder.
 

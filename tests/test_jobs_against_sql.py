@@ -15,10 +15,17 @@ import pytest
 
 from healthlake import schema as S
 from healthlake.plans.inputs import cleansed
-from healthlake.plans import analyses, checks, explore, fieldwork, pairs, states, views, workflow
+from healthlake.plans import analyses, audit, checks, explore, factors, fieldwork, growth, labels, pairs, respondents, states, views, workflow
 from healthlake.streaming import jobs as streaming
 
 JOBS = [
+    (growth.add_survey_years, growth.ADD_SURVEY_YEARS_SQL),
+    (respondents.resolve_respondents, respondents.RESOLVE_RESPONDENTS_SQL),
+    (audit.audit_cleansing, audit.AUDIT_CLEANSING_SQL),
+    (labels.label_answers, labels.LABEL_ANSWERS_SQL),
+    (factors.adjusted_smoking_by_state, factors.ADJUSTED_SMOKING_BY_STATE_SQL),
+    (factors.risk_factor_associations, factors.RISK_FACTOR_ASSOCIATIONS_SQL),
+    (views.publish_stored, views.PUBLISH_STORED_SQL),
     (checks.respondent_history, checks.RESPONDENT_HISTORY_SQL),
     (workflow.stage_survey_years, workflow.STAGE_SURVEY_YEARS_SQL),
     (workflow.model_member, workflow.MODEL_MEMBER_SQL),
