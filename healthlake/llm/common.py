@@ -38,9 +38,13 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
 
 def row_key(df: DataFrame) -> Column:
-    """128 bits over all columns of a row: equal for rows that repeat exactly."""
+    """128 bits over all columns of a row: equal for rows that repeat exactly.
+
+    Hashing skips nulls, so where they stand is hashed too.
+    """
     columns = [df[c] if "." not in c else df[f"`{c}`"] for c in df.columns]
-    return F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit(1), *columns).alias("b"))
+    nulls = F.concat(*[F.when(c.isNull(), "0").otherwise("1") for c in columns])
+    return F.struct(F.xxhash64(nulls, *columns).alias("a"), F.xxhash64(F.lit(1), nulls, *columns).alias("b"))
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

@@ -26,7 +26,7 @@ MIN_WORDS = 20
 #: Units with fewer words are no evidence; they go only in the middle of a repeated passage.
 MIN_UNIT = 3
 #: One word in so many ends a unit.
-CUT_EVERY = 16
+CUT_EVERY = 8
 #: Units end after so many words at the latest, so that one word over and over makes many equal units.
 LONGEST = 32
 
@@ -57,7 +57,12 @@ def units_of(texts: list[bytes | None]) -> tuple[np.ndarray, ...]:
             sentence = np.searchsorted(borders, places + 1, "right")
             mixed = (words ^ (words >> np.uint32(15))) * np.uint32(2654435761)
             ends_unit = (mixed >> np.uint32(8)) % np.uint32(CUT_EVERY) == 0
-            first = np.flatnonzero(np.concatenate(([True], (sentence[1:] != sentence[:-1]) | ends_unit[:-1])))
+            text = np.searchsorted(starts, places, "right") - 1
+            begins = np.flatnonzero(np.concatenate(([True], sentence[1:] != sentence[:-1])))
+            # a sentence of a word or two, as in shouted text, goes on into the next
+            apart = np.concatenate(([True], (np.diff(begins) >= MIN_UNIT) | (text[begins[1:]] != text[begins[:-1]])))
+            ends_unit[begins[apart][1:] - 1] = True
+            first = np.flatnonzero(np.concatenate(([True], ends_unit[:-1])))
             place = np.arange(len(words)) - np.repeat(first, np.diff(np.append(first, len(words))))
             place %= LONGEST
             first = np.flatnonzero(place == 0)
@@ -68,7 +73,7 @@ def units_of(texts: list[bytes | None]) -> tuple[np.ndarray, ...]:
             blank = np.flatnonzero(_BLANK[buffer])
             start = blank[np.searchsorted(blank, places[first], "right") - 1] + 1
             end = blank[np.searchsorted(blank, places[first + count - 1] + 1)]
-            text = np.searchsorted(starts, places[first], "right") - 1
+            text = text[first]
             own = starts[text] + 1  # each text stands behind a space
             kept = count >= MIN_UNIT
             found.append([c[kept] for c in (text + before, number, start - own, end - own, count)])

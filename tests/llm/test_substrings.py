@@ -1,4 +1,5 @@
 from healthlake.llm import substrings
+from healthlake.llm.common import row_key
 
 PASSAGE = "Rain fell on the quiet harbour all night long. Nobody came. The boats were tied up and waited for a better morning!"
 
@@ -22,3 +23,20 @@ def test_odd_rows(spark, odd_documents, no_documents):
     assert [len(r.text) > 50 for r in clean.where("doc_id = 1").collect()] == [True, True]  # one row written twice
     assert clean.where("doc_id = 2").first().text.strip() == ""
     assert substrings.deduplicated(no_documents).count() == 0
+
+
+def _cut_words(spark, original, later):
+    docs = spark.createDataFrame([(1, original), (2, later)], "doc_id long, text string")
+    rows = {r.doc["doc_id"]: r.new["text"] for r in substrings.without_repeats(docs).collect()}
+    assert rows[1] == original
+    return len(later.split()) - len(rows[2].split())
+
+
+def test_shouted_passages_without_a_longer_sentence_are_found(spark):
+    shouted = " ".join(f"WORD{i}!!" for i in range(80))  # made up: every word is a sentence
+    assert _cut_words(spark, f"One text begins here. {shouted}", f"Another one starts otherwise. {shouted}") >= 60
+
+
+def test_rows_that_differ_in_where_a_value_stands_have_different_keys(spark):
+    rows = spark.createDataFrame([(1, "a", None), (1, None, "a")], "doc_id long, text string, lang string")
+    assert rows.select(row_key(rows).alias("k")).distinct().count() == 2
