@@ -38,7 +38,6 @@ _NORMAL = np.array([
 ], np.uint8)
 _BLANK = np.array([c == 32 or 9 <= c <= 13 for c in range(256)])
 
-_UNITS = T.ArrayType(T.StructType().add("hash", "long").add("start", "integer").add("end", "integer").add("words", "integer"))
 _CLEANED = T.StructType().add("text", "string").add("removed", T.ArrayType(T.StructType().add("start", "integer").add("end", "integer")))
 
 
@@ -81,12 +80,10 @@ def units_of(texts: list[bytes | None]) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(c) for c in zip(*found)) if found else tuple(np.empty(0, np.int64) for _ in range(5))
 
 
-@F.arrow_udf(_UNITS)
-def _units(texts: pa.Array) -> pa.Array:
-    text, *columns = units_of(texts.cast(pa.binary()).to_pylist())
-    unit = pa.struct([("hash", pa.int64()), ("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32())])
-    values = pa.StructArray.from_arrays([pa.array(c).cast(f.type) for c, f in zip(columns, unit)], fields=list(unit))
-    return pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32()), values)
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def _unit_hashes(texts: pa.Array) -> pa.Array:
+    text, number, *_ = units_of(texts.cast(pa.binary()).to_pylist())
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32()), pa.array(number, pa.int64()))
 
 
 def passages(repeats: list[dict], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
@@ -121,31 +118,37 @@ def _cut(text: bytes, spans: list[tuple[int, int]]) -> dict:
 
 @F.arrow_udf(_CLEANED)
 def _without(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-    span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+    """Cuts units, given by number, where they make up a passage; where they stand is worked out anew."""
+    bodies, numbers = texts.cast(pa.binary()).to_pylist(), repeats.to_pylist()
+    text, _, start, end, words = units_of([body if found else None for body, found in zip(bodies, numbers)])
+    first = np.searchsorted(text, np.arange(len(bodies)))
     rows = []
-    for text, units in zip(texts.cast(pa.binary()).to_pylist(), repeats.to_pylist()):
-        rows.append(_cut(text, passages(units)) if units else {"text": text.decode() if text is not None else None, "removed": []})
+    for body, found, at in zip(bodies, numbers, first.tolist()):
+        if found:
+            units = [{"pos": p, "start": int(start[at + p]), "end": int(end[at + p]), "words": int(words[at + p])} for p in found]
+            rows.append(_cut(body, passages(units)))
+        else:
+            rows.append({"text": body.decode() if body is not None else None, "removed": []})
+    span = pa.struct([("start", pa.int32()), ("end", pa.int32())])
     return pa.array(rows, pa.struct([("text", pa.string()), ("removed", pa.list_(span))]))
 
 
 def repeated_units(docs: DataFrame) -> DataFrame:
-    """(row, units): per row hash the units that occur earlier, in another document or the same.
+    """(row, units): per row hash the numbers of the units that occur earlier, in another document or the same.
 
     The earliest occurrence is the one with the smallest doc_id (null last),
     then row hash, then position.  Rows that repeat exactly share a hash and
     count as one document.
     """
-    units = saved(docs.select(row_key(docs).alias("row"), "doc_id", _units(F.col("text")).alias("units")), "units")
-    each = units.select("row", "doc_id", F.posexplode("units").alias("pos", "unit"))
+    units = saved(docs.select(row_key(docs).alias("row"), "doc_id", _unit_hashes(F.col("text")).alias("units")), "units")
+    each = units.select("row", "doc_id", F.posexplode("units").alias("pos", "hash"))
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", "pos")
     first = saved(
-        each.groupBy(F.col("unit.hash").alias("hash")).agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first"),
+        each.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("hash", "first"),
         "first-units",
     )
-    later = each.withColumn("hash", F.col("unit.hash")).join(first, "hash").where(~((F.col("row") == F.col("first.row")) & (F.col("pos") == F.col("first.pos"))))
-    return saved(
-        later.groupBy("row").agg(F.collect_set(F.struct("pos", "unit.start", "unit.end", "unit.words")).alias("units")), "repeats"
-    )
+    later = each.select("row", "pos", "hash").join(first, "hash").where(~((F.col("row") == F.col("first.row")) & (F.col("pos") == F.col("first.pos"))))
+    return saved(later.groupBy("row").agg(F.collect_set("pos").alias("units")), "repeats")
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
