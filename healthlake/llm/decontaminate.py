@@ -22,7 +22,7 @@ from healthlake.llm.fm_index import FmIndex
 
 WINDOW = 10
 #: Bytes of text under one index, and of benchmark text held by a task at a time.
-SHARD_BYTES = 16 << 20
+SHARD_BYTES = 8 << 20
 BLOCK_BYTES = 16 << 20
 
 #: Lower-cases A-Z and turns ASCII other than letters and digits into spaces, byte for byte.
