@@ -1,7 +1,8 @@
 """Licence scans by sentence rules.
 
-A text is cut into sentences, each is normalised, and those known from licence
-texts become identifiers.  A licence is found where its identifiers follow one
+A text is normalised with marks where its lines and sentences end.  Known
+sentences of licence texts that stand between two marks become identifiers,
+however their lines are wrapped.  A licence is found where its identifiers follow one
 another in the document, other known sentences not between them.  Rules are
 ordered: a rule that names a longer text comes first and uses up its
 sentences, so that a full text is not reported again as a part of it.
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Sentences of public licence texts and notices, normalised: lower case, letters and digits only, single spaces.
+#: A star stands for a name that the licensor fills in.
 SENTENCES = {
     "mit_notice": "released under the mit license",
     "mit_notice_licensed": "licensed under the mit license",
@@ -27,6 +29,7 @@ SENTENCES = {
     "bsd_grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd_source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd_binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
+    "bsd_names": "neither the name of * nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "cc_by_nc_notice": "licensed under cc by nc 4 0",
     "cc_by_notice": "licensed under cc by 4 0",
     "cc_by_sa_notice": "licensed under cc by sa 4 0",
@@ -47,6 +50,7 @@ RULES = (
     ("GPL-3.0-only", ("gpl3_notice",)),
     ("Apache-2.0", ("apache_notice_long",)),
     ("Apache-2.0", ("apache_notice",)),
+    ("BSD-3-Clause", ("bsd_grant", "bsd_source", "bsd_binary", "bsd_names")),
     ("BSD-2-Clause", ("bsd_grant", "bsd_source", "bsd_binary")),
     ("CC-BY-NC-4.0", ("cc_by_nc_notice",)),
     ("CC-BY-SA-4.0", ("cc_by_sa_notice",)),
@@ -55,29 +59,34 @@ RULES = (
     ("all-rights-reserved", ("all_rights",)),
 )
 
-#: A sentence ends at a line break, or at a stop, colon or semicolon before white space.
+#: A known sentence begins and ends at a line break, or at a stop, colon or semicolon before white space.
 SENTENCE_END = r"\n+|(?<=[.!?:;])[ \t\r]+"
+#: Marks such a place in normalised text, which has no other capitals.
+_MARK = "E"
+#: What stands between two words of a known sentence: marks too, as lines are wrapped anywhere.
+_GAP = f"[ {_MARK}]+"
+#: A filled-in name has so many words at most.
+_NAME = rf"(?:[^ {_MARK}]+{_GAP}){{0,30}}?[^ {_MARK}]+"
 
 
-def normalised(sentence: Column) -> Column:
-    """Lower case; every run of other characters than letters and digits becomes one space."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def marked(text: Column) -> Column:
+    """Lower case, with marks at the ends of lines and sentences; every run of other characters than letters and digits becomes one space."""
+    ends = F.regexp_replace(F.concat(F.lit("\n"), F.lower(text), F.lit("\n")), SENTENCE_END, f" {_MARK} ")
+    return F.regexp_replace(ends, r"[^\p{L}\p{N}]+", " ")
+
+
+def _pattern(words: str) -> str:
+    return _GAP.join(_NAME if word == "*" else word for word in words.split(" "))
 
 
 def known_sentences(text: Column, sentences: dict[str, str] = SENTENCES) -> Column:
     """Array of the identifiers of the known sentences in ``text``, in order.
 
-    Only sentences as long as a known one, give or take punctuation, are
-    normalised: normalising never lengthens a sentence.
+    Where one known sentence begins with another, the longer one counts.
     """
-    known = F.create_map(*[F.lit(x) for name, words in sentences.items() for x in (words, name)])
-    shortest = min(len(words) for words in sentences.values())
-    starts = "|".join(sorted({words.split(" ")[0] for words in sentences.values()}))
-    candidates = F.filter(
-        F.split(text, SENTENCE_END),
-        lambda s: (F.length(s) >= shortest) & s.rlike(rf"(?i)^[^\p{{L}}\p{{N}}]*(?:{starts})\b"),
-    )
-    return F.filter(F.transform(candidates, lambda s: F.try_element_at(known, normalised(s))), lambda x: x.isNotNull())
+    patterns = {name: _pattern(words) for name, words in sorted(sentences.items(), key=lambda x: -len(x[1]))}
+    found = F.regexp_extract_all(marked(text), F.lit(f"{_MARK} ({'|'.join(patterns.values())})(?= {_MARK})"), F.lit(1))
+    return F.transform(found, lambda s: F.coalesce(*[F.when(s.rlike(f"^(?:{pattern})$"), F.lit(name)) for name, pattern in patterns.items()]))
 
 
 def matched_licences(found: Column, rules=RULES) -> Column:

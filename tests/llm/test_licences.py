@@ -1,3 +1,5 @@
+import textwrap
+
 from healthlake.llm.licences import SENTENCES, scan_licences
 
 MIT = (
@@ -27,6 +29,47 @@ def test_sentences_and_ordered_rules(spark):
     assert found[5][0] == ["MIT"]
 
 
+APACHE = (
+    'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. '
+    "You may obtain a copy of the License at"
+)
+GPL_3 = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+    "the Free Software Foundation, either version 3 of the License, or (at your option) any later version."
+)
+GPL_2 = (
+    "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+    "the Free Software Foundation; either version 2 of the License, or (at your option) any later version."
+)
+NO_WARRANTY = (
+    "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of "
+    "MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details."
+)
+BSD_2 = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+    "2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution.",
+)
+BSD_NAMES = "3. Neither the name of {} nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission."
+
+
+def test_standard_notices_are_found_however_they_are_wrapped(spark):
+    notices = {
+        "MIT": MIT.split("\n"), "Apache-2.0": [APACHE], "GPL-3.0-or-later": [GPL_3, NO_WARRANTY], "GPL-2.0-or-later": [GPL_2, NO_WARRANTY], "BSD-2-Clause": BSD_2,
+    }
+    cases = [(name, parts) for name, parts in notices.items()]
+    cases += [("BSD-3-Clause", (*BSD_2, BSD_NAMES.format(name))) for name in ("the copyright holder", "Example Inc.")]
+    texts, expected = [], []
+    for name, parts in cases:
+        for width, before in ((10_000, ""), (79, ""), (72, " * "), (40, "# ")):
+            lines = [textwrap.fill(part, width, initial_indent=before, subsequent_indent=before) for part in parts]
+            texts += [f"\n{before}\n".join(lines), f"\r\n{before}\r\n".join(lines).replace("\r\n", "\n").replace("\n", "\r\n")]
+            expected += [[name]] * 2
+    found = _found(spark, *texts)
+    assert [found[i][0] for i in range(len(texts))] == expected
+
+
 def test_odd_rows(spark, odd_documents, no_documents):
     rows = scan_licences(odd_documents).collect()
     assert len(rows) == odd_documents.count() and all(r.licences == [] for r in rows)
