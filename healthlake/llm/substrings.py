@@ -6,8 +6,8 @@ hashed.  As the cuts depend on nothing but the words beside them, a passage is
 cut alike wherever it stands, even when it was pasted into a sentence.  Of each
 hash the occurrence in the document with the smallest id counts as the
 original.  A passage goes when it is a run of units that are all repeats and
-together are long enough; shorter repeats, such as a greeting or a stock
-phrase, stay.
+together are long enough, or a whole line; shorter repeats inside a line, such
+as a greeting or a stock phrase, stay.
 """
 
 from __future__ import annotations
@@ -21,9 +21,9 @@ from pyspark.sql import types as T
 from healthlake.llm.common import row_key, saved
 from healthlake.llm.word_hashes import SPACE, hashed, pieces
 
-#: Runs of repeated units with fewer words stay.
-MIN_WORDS = 20
-#: Units with fewer words are no evidence; they go only in the middle of a repeated passage.
+#: Runs of repeated units with fewer words stay, but for the whole lines in them.
+MIN_WORDS = 10
+#: Units and lines with fewer words are no evidence; they go only in the middle of a repeated passage.
 MIN_UNIT = 3
 #: One word in so many ends a unit.
 CUT_EVERY = 8
@@ -41,26 +41,54 @@ _BLANK = np.array([c == 32 or 9 <= c <= 13 for c in range(256)])
 _CLEANED = T.StructType().add("text", "string").add("removed", T.ArrayType(T.StructType().add("start", "integer").add("end", "integer")))
 
 
+def _unit_ends(words: np.ndarray, sentence: np.ndarray, line: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """Which words end a unit, given each word's hash and the numbers of its sentence, line and text.
+
+    Lines are cut into units of ``MIN_UNIT`` words or more, so that the units
+    of a repeated line cover all of it.
+    """
+    n = len(words)
+    begins = np.flatnonzero(np.concatenate(([True], sentence[1:] != sentence[:-1])))
+    lines = np.flatnonzero(np.concatenate(([True], line[1:] != line[:-1])))
+    of_line = np.searchsorted(lines, np.arange(n), "right") - 1
+    line_end = np.append(lines[1:], n)[of_line]
+    length = np.diff(np.append(lines, n))
+    # a sentence of a word or two, as in shouted text, joins its neighbour in the line; lines of a word or two join each other
+    at, before = begins[1:], begins[:-1]
+    new_line = line[at] != line[at - 1]
+    longer = np.maximum(length[of_line[at]], length[of_line[at - 1]]) >= MIN_UNIT
+    inside = (at - before >= MIN_UNIT) & (line_end[at] - at >= MIN_UNIT)
+    apart = np.where(new_line, longer | (text[at] != text[at - 1]), inside)
+    fixed = np.concatenate(([0], at[apart], [n]))
+    # long sentences are cut behind hash-chosen words, away from the fixed ends; of neighbouring cuts the last counts
+    mixed = (words ^ (words >> np.uint32(15))) * np.uint32(2654435761)
+    cut = np.flatnonzero((mixed >> np.uint32(8)) % np.uint32(CUT_EVERY) == 0) + 1
+    after = np.searchsorted(fixed, cut, "left")
+    cut = cut[(fixed[after] - cut >= MIN_UNIT) & (cut - fixed[np.maximum(after - 1, 0)] >= MIN_UNIT)]
+    cut = cut[np.diff(np.append(cut, n + MIN_UNIT)) >= MIN_UNIT]
+    ends = np.zeros(n, bool)
+    ends[fixed[1:] - 1] = True
+    ends[cut - 1] = True
+    return ends
+
+
 def units_of(texts: list[bytes | None]) -> tuple[np.ndarray, ...]:
-    """Units of UTF-8 texts as columns: text, hash, start, end, words; offsets in bytes.
+    """Units of UTF-8 texts as columns: text, hash, start, end, words, opens, closes; offsets in bytes.
 
     A unit begins and ends at white space, so that it holds whole words with
-    their punctuation.
+    their punctuation.  ``opens`` and ``closes`` tell whether it begins and
+    ends a line that is long enough to count.
     """
     found, before = [], 0
     for buffer, starts in pieces(texts, _AS_IS):
         normal = _NORMAL[buffer]
         *_, words, places = hashed(np.where(normal == _END, np.uint8(SPACE), normal))
         if len(words):
-            borders = np.unique(np.concatenate((starts, np.flatnonzero(normal == _END) + 1)))
-            sentence = np.searchsorted(borders, places + 1, "right")
-            mixed = (words ^ (words >> np.uint32(15))) * np.uint32(2654435761)
-            ends_unit = (mixed >> np.uint32(8)) % np.uint32(CUT_EVERY) == 0
+            sentence, line = (
+                np.searchsorted(np.unique(np.concatenate((starts, np.flatnonzero(b == _END) + 1))), places + 1, "right") for b in (normal, buffer)
+            )
             text = np.searchsorted(starts, places, "right") - 1
-            begins = np.flatnonzero(np.concatenate(([True], sentence[1:] != sentence[:-1])))
-            # a sentence of a word or two, as in shouted text, goes on into the next
-            apart = np.concatenate(([True], (np.diff(begins) >= MIN_UNIT) | (text[begins[1:]] != text[begins[:-1]])))
-            ends_unit[begins[apart][1:] - 1] = True
+            ends_unit = _unit_ends(words, sentence, line, text)
             first = np.flatnonzero(np.concatenate(([True], ends_unit[:-1])))
             place = np.arange(len(words)) - np.repeat(first, np.diff(np.append(first, len(words))))
             place %= LONGEST
@@ -71,13 +99,16 @@ def units_of(texts: list[bytes | None]) -> tuple[np.ndarray, ...]:
             number = np.add.reduceat(word ^ (word >> np.uint64(32)), first).view(np.int64)
             blank = np.flatnonzero(_BLANK[buffer])
             start = blank[np.searchsorted(blank, places[first], "right") - 1] + 1
-            end = blank[np.searchsorted(blank, places[first + count - 1] + 1)]
+            last = first + count - 1
+            end = blank[np.searchsorted(blank, places[last] + 1)]
+            new_line = np.concatenate(([True], line[1:] != line[:-1], [True]))
+            one_line = line[first] == line[last]  # units of several lines hold lines of a word or two
             text = text[first]
             own = starts[text] + 1  # each text stands behind a space
             kept = count >= MIN_UNIT
-            found.append([c[kept] for c in (text + before, number, start - own, end - own, count)])
+            found.append([c[kept] for c in (text + before, number, start - own, end - own, count, new_line[first] & one_line, new_line[last + 1] & one_line)])
         before += len(starts)
-    return tuple(np.concatenate(c) for c in zip(*found)) if found else tuple(np.empty(0, np.int64) for _ in range(5))
+    return tuple(np.concatenate(c) for c in zip(*found)) if found else tuple(np.empty(0, np.int64) for _ in range(7))
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
@@ -86,21 +117,30 @@ def _unit_hashes(texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32()), pa.array(number, pa.int64()))
 
 
+def _whole_lines(run: list[dict]) -> list[list[dict]]:
+    """The parts of a run of units that are whole lines."""
+    lines, line = [], []
+    for unit in run:
+        line = [unit] if unit["opens"] else [*line, unit] if line else []
+        if line and unit["closes"]:
+            lines.append(line)
+            line = []
+    return lines
+
+
 def passages(repeats: list[dict], min_words: int = MIN_WORDS) -> list[tuple[int, int]]:
-    """Byte spans of the runs of repeated units with enough words."""
-    runs: list[list[int]] = []
-    last = None
+    """Byte spans of the runs of repeated units with enough words, and of the whole lines in shorter runs."""
+    runs: list[list[dict]] = []
     for unit in sorted(repeats, key=lambda u: u["pos"]):
-        if last is not None and unit["pos"] == last + 1:
-            runs[-1][1] = unit["end"]
-            runs[-1][2] += unit["words"]
+        if runs and unit["pos"] == runs[-1][-1]["pos"] + 1:
+            runs[-1].append(unit)
         else:
-            runs.append([unit["start"], unit["end"], unit["words"]])
-        last = unit["pos"]
+            runs.append([unit])
     spans: list[tuple[int, int]] = []
-    for start, end, words in runs:
-        if words >= min_words:  # words joined by punctuation may belong to two units
-            spans.append((max(start, spans[-1][1]) if spans else start, end))
+    for run in runs:
+        for part in [run] if sum(u["words"] for u in run) >= min_words else _whole_lines(run):
+            start = part[0]["start"]  # words joined by punctuation may belong to two units
+            spans.append((max(start, spans[-1][1]) if spans else start, part[-1]["end"]))
     return spans
 
 
@@ -120,12 +160,12 @@ def _cut(text: bytes, spans: list[tuple[int, int]]) -> dict:
 def _without(texts: pa.Array, repeats: pa.Array) -> pa.Array:
     """Cuts units, given by number, where they make up a passage; where they stand is worked out anew."""
     bodies, numbers = texts.cast(pa.binary()).to_pylist(), repeats.to_pylist()
-    text, _, start, end, words = units_of([body if found else None for body, found in zip(bodies, numbers)])
+    text, _, *columns = units_of([body if found else None for body, found in zip(bodies, numbers)])
     first = np.searchsorted(text, np.arange(len(bodies)))
     rows = []
     for body, found, at in zip(bodies, numbers, first.tolist()):
         if found:
-            units = [{"pos": p, "start": int(start[at + p]), "end": int(end[at + p]), "words": int(words[at + p])} for p in found]
+            units = [{"pos": p} | {name: int(c[at + p]) for name, c in zip(("start", "end", "words", "opens", "closes"), columns)} for p in found]
             rows.append(_cut(body, passages(units)))
         else:
             rows.append({"text": body.decode() if body is not None else None, "removed": []})
