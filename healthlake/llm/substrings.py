@@ -157,13 +157,15 @@ def _cut(text: bytes, spans: list[tuple[int, int]]) -> dict:
 
 
 @F.arrow_udf(_CLEANED)
-def _without(texts: pa.Array, repeats: pa.Array) -> pa.Array:
-    """Cuts units, given by number, where they make up a passage; where they stand is worked out anew."""
-    bodies, numbers = texts.cast(pa.binary()).to_pylist(), repeats.to_pylist()
-    text, _, *columns = units_of([body if found else None for body, found in zip(bodies, numbers)])
-    first = np.searchsorted(text, np.arange(len(bodies)))
+def _without(texts: pa.Array, repeats: pa.Array, copies: pa.Array) -> pa.Array:
+    """Cuts units, given by number, where they make up a passage; where they stand is worked out anew.  Of copies all units count."""
+    bodies, numbers, copied = texts.cast(pa.binary()).to_pylist(), repeats.to_pylist(), copies.to_pylist()
+    text, _, *columns = units_of([body if found or copy else None for body, found, copy in zip(bodies, numbers, copied)])
+    first = np.searchsorted(text, np.arange(len(bodies) + 1)).tolist()
     rows = []
-    for body, found, at in zip(bodies, numbers, first.tolist()):
+    for body, found, copy, at, after in zip(bodies, numbers, copied, first, first[1:]):
+        if copy:
+            found = range(after - at)
         if found:
             units = [{"pos": p} | {name: int(c[at + p]) for name, c in zip(("start", "end", "words", "opens", "closes"), columns)} for p in found]
             rows.append(_cut(body, passages(units)))
@@ -173,14 +175,13 @@ def _without(texts: pa.Array, repeats: pa.Array) -> pa.Array:
     return pa.array(rows, pa.struct([("text", pa.string()), ("removed", pa.list_(span))]))
 
 
-def repeated_units(docs: DataFrame) -> DataFrame:
+def repeated_units(units: DataFrame) -> DataFrame:
     """(row, units): per row hash the numbers of the units that occur earlier, in another document or the same.
 
     The earliest occurrence is the one with the smallest doc_id (null last),
     then row hash, then position.  Rows that repeat exactly share a hash and
-    count as one document.
+    count as one document here.
     """
-    units = saved(docs.select(row_key(docs).alias("row"), "doc_id", _unit_hashes(F.col("text")).alias("units")), "units")
     each = units.select("row", "doc_id", F.posexplode("units").alias("pos", "hash"))
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row", "pos")
     first = saved(
@@ -191,16 +192,34 @@ def repeated_units(docs: DataFrame) -> DataFrame:
     return saved(later.groupBy("row").agg(F.collect_set("pos").alias("units")), "repeats")
 
 
+def _with_copies_marked(keyed: DataFrame, units: DataFrame) -> DataFrame:
+    """``keyed`` with ``copy``: true for all but one of the rows that share a row hash.
+
+    Only such rows are numbered, and joined by their numbers, so that a row
+    that was written very often is spread over many tasks.
+    """
+    several = saved(units.groupBy("row").count().where("count > 1").select("row"), "repeated-rows")
+    if several.isEmpty():
+        return keyed.withColumn("copy", F.lit(False))
+    numbered = saved(keyed.join(several, "row", "left_semi").withColumn("number", F.monotonically_increasing_id()), "numbered-rows")
+    originals = numbered.groupBy("row").agg(F.min("number").alias("number")).select("number", F.lit(False).alias("copy"))
+    marked = numbered.join(originals, "number", "left").select("row", "doc", F.coalesce("copy", F.lit(True)).alias("copy"))
+    return keyed.join(several, "row", "left_anti").withColumn("copy", F.lit(False)).unionByName(marked)
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with later occurrences of repeated passages cut from the text, and ``removed``.
 
     ``removed`` holds the cut passages as (start, end) in characters of the
     original text.  Null texts stay null; a text that is a copy of an earlier
-    one ends up empty; an empty table gives an empty one.
+    one ends up empty, also where whole rows repeat; an empty table gives an
+    empty one.
     """
-    repeats = repeated_units(docs)
+    units = saved(docs.select(row_key(docs).alias("row"), "doc_id", _unit_hashes(F.col("text")).alias("units")), "units")
+    repeats = repeated_units(units)
     keyed = docs.select(row_key(docs).alias("row"), F.struct(*[f"`{c}`" for c in docs.columns]).alias("doc"))
-    return keyed.join(repeats, "row", "left").select("doc", _without(F.col("doc.text"), F.col("units")).alias("new"))
+    rows = _with_copies_marked(keyed, units).join(repeats, "row", "left")
+    return rows.select("doc", _without(F.col("doc.text"), F.col("units"), F.col("copy")).alias("new"))
 
 
 def deduplicated(docs: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ def test_later_passages_go_and_short_repeats_stay(spark):
 def test_odd_rows(spark, odd_documents, no_documents):
     clean = substrings.deduplicated(odd_documents)
     assert clean.columns == odd_documents.columns and clean.count() == odd_documents.count()
-    assert [len(r.text) > 50 for r in clean.where("doc_id = 1").collect()] == [True, True]  # one row written twice
+    assert sorted(len(r.text.strip()) > 0 for r in clean.where("doc_id = 1").collect()) == [False, True]  # one row written twice
     assert clean.where("doc_id = 2").first().text.strip() == ""
     assert substrings.deduplicated(no_documents).count() == 0
 
@@ -78,3 +78,10 @@ def test_passages_of_fifty_words_without_punctuation_are_found():
         repeats = [{"pos": i} | {n: int(c[i]) for n, c in zip(names, second[2:])} for i in np.flatnonzero(np.isin(second[1], first[1])).tolist()]
         missed += not substrings.passages(repeats)
     assert missed <= 25
+
+
+def test_of_a_table_loaded_twice_one_copy_stays(spark):
+    rows = [(i, " ".join(f"w{i}x{k}" for k in range(40))) for i in range(20)] + [(20, None), (21, "")]
+    docs = spark.createDataFrame(rows * 3, "doc_id long, text string")
+    texts = sorted((r.doc.doc_id, r.new.text or "") for r in substrings.without_repeats(docs).collect())
+    assert texts == sorted([(i, text or "") for i, text in rows] + [(i, "") for i, _ in rows] * 2)
