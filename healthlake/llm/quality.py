@@ -24,6 +24,8 @@ LEARNING_RATE = 0.5
 #: Bounds of the labelled sample: texts, and their bytes together.
 TRAIN_TEXTS = 2500
 TRAIN_BYTES = 24 << 20
+#: Texts over this share of the sample's bytes come last, so that they take no room from others.
+LARGE = 1 / 16
 
 #: White space becomes a space; case and punctuation stay, as they tell much about quality.
 _BLANKS = bytes(32 if c == 32 or 9 <= c <= 13 else c for c in range(256))
@@ -96,8 +98,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, texts: int,
     """A bounded random sample of labelled texts: at most ``texts`` of them and ``size`` bytes.
 
     Ids are drawn by hash, so reruns agree.  Rows without id or label are left
-    out, and of an id with several labels the largest counts.  Ids are drawn
-    until the byte limit, so that the sample holds whole texts only.
+    out, and of an id with several labels the largest counts.  An id gives one
+    text, also when it has several rows.  Whole texts are taken until the byte
+    limit: first those of up to ``LARGE`` of it, then larger ones by size.
     """
     drawn = (
         labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
@@ -105,10 +108,15 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, texts: int,
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(texts)
     )
     found = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("body")).join(F.broadcast(drawn), "doc_id")
-    lengths = found.select("doc_id", "y", F.length("body").alias("size")).groupBy("doc_id", "y").agg(F.sum("size").alias("size"))
-    running = F.sum("size").over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
-    fitting = lengths.withColumn("running", running).where(F.col("running") <= size).select("doc_id")
-    rows = found.join(F.broadcast(fitting), "doc_id").orderBy("doc_id", "body").select("body", "y").toArrow()
+    size_of, text_hash = F.length("body"), F.xxhash64("body")
+    rank = F.greatest(size_of, F.lit(int(size * LARGE)))
+    # of an id's texts one that isn't empty, and not large if it can be
+    one = F.min(F.struct((size_of == 0).alias("empty"), rank.alias("rank"), text_hash.alias("text_hash"), size_of.cast("long").alias("size")))
+    chosen = found.groupBy("doc_id").agg(one.alias("one")).select("doc_id", "one.*")
+    running = F.sum("size").over(Window.orderBy("rank", F.xxhash64("doc_id"), "doc_id"))
+    fitting = chosen.withColumn("running", running).where(F.col("running") <= size).select("doc_id", "text_hash")
+    texts_of = found.withColumn("text_hash", text_hash).join(F.broadcast(fitting), ["doc_id", "text_hash"])
+    rows = texts_of.groupBy("doc_id", "y").agg(F.min("body").alias("body")).orderBy("doc_id").select("body", "y").toArrow()
     return rows["body"].to_pylist(), rows["y"].to_pylist()
 
 

@@ -47,6 +47,17 @@ def test_toxicity_is_found_and_located():
     assert all(t[s["start"]:s["end"]].strip().endswith(".") for t, s in located)
 
 
+def test_large_texts_and_repeated_rows_take_no_room_in_the_sample(spark):
+    small = [(i, f"text {i}") for i in range(40)]
+    huge = [(i, "x" * 5000) for i in range(40, 60)]
+    often = [(60, "often " * 10)] * 200
+    docs = spark.createDataFrame([*small, *huge, *often, (61, None), (61, "one of two"), (62, "y" * 900)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(63)], "doc_id long, quality int")
+    texts, found = quality.labelled_sample(docs, labels, "quality", 100, 2000)
+    expected = dict(small) | {60: "often " * 10, 61: "one of two", 62: "y" * 900}
+    assert list(zip(texts, found)) == [(text.encode(), i % 2) for i, text in sorted(expected.items())]
+
+
 def test_odd_rows(spark, odd_documents, no_documents):
     labels = spark.createDataFrame([(1, 1, 0), (6, 0, 1), (6, 1, 1), (None, 1, 1), (8, None, None)], "doc_id long, quality int, toxic int")
     broadcast = spark.sparkContext.broadcast
