@@ -11,7 +11,7 @@ from healthlake import schema as S
 from healthlake.operators.cleanse import cleanse
 from healthlake.plans.inputs import cleanse_sql, modelled_sql, staged
 from healthlake.plans.workflow import write_clean, write_model
-from healthlake.sources.lake import Lake, run_stamp
+from healthlake.sources.lake import Lake
 
 
 def changed_answers(modelled_rows: DataFrame, entity: S.Entity) -> DataFrame:
@@ -32,7 +32,8 @@ def audit_cleansing(spark: SparkSession, source_dir: str) -> DataFrame:
     Builds the modelled and the cleansed tables and dumps both as JSON text,
     nulls shown, in a folder of this run under the lake's ``audit`` folder.
     """
-    lake, run_id, changes = Lake.for_source(spark, source_dir), run_stamp(), []
+    lake = Lake.for_source(spark, source_dir)
+    run_id, changes = lake.start_run(), []
     for entity in S.ANSWER_ENTITIES:
         rows = write_model(lake, staged(spark, source_dir, columns=entity.columns), entity)
         write_clean(lake, rows, entity, run_id=run_id)

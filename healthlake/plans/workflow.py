@@ -33,7 +33,7 @@ from healthlake.operators.model import model_entity
 from healthlake.operators.quality import entity_key_check
 from healthlake.plans.inputs import cleanse_sql, cleansed_sql, modelled_sql, staged, staged_sql
 from healthlake.sources.extracts import read_extracts
-from healthlake.sources.lake import Lake, run_stamp
+from healthlake.sources.lake import Lake
 
 
 # -- steps --------------------------------------------------------------------
@@ -261,7 +261,7 @@ def run_workflow(spark: SparkSession, source_dir: str) -> DataFrame:
     staging = stage_survey_years(spark, source_dir)
     build_entities(lake, staging.filter(F.col("YEAR").isin(*S.MODEL_YEARS)))
     check_keys(lake)
-    run_id = run_stamp()
+    run_id = lake.start_run()
     for entity in S.ANSWER_ENTITIES:
         lake.dump_rows(lake.read_entity(entity.name, entity), entity.name, run_id)
     publish_views(lake)

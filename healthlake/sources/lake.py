@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import os
+import time
 from dataclasses import dataclass
 from typing import Iterable
 
@@ -200,9 +201,18 @@ class Lake:
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
         partitions = f"PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)}) " if partition_by else ""
         self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({columns}) USING parquet {partitions}LOCATION '{self.path(name)}'")
-        if partition_by:
+        if partition_by and self._has_folder(name):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} RECOVER PARTITIONS")
 
+    def _has_folder(self, name: str) -> bool:
+        try:
+            self.spark.read.schema("_any string").parquet(self.path(name))
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return False
+        return True
+
     def drop(self, name: str) -> None:
         """Remove a table or view from the catalog.  Lake tables are external,
         so their files stay where they are."""
@@ -229,12 +239,28 @@ class Lake:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {body}")
         return self.spark.table(f"{self.database}.{name}")
 
+    def start_run(self) -> str:
+        """Claim a new audit folder, named by the current second (see :func:`run_stamp`).
+
+        A run that finds its second taken waits for the next one, so no run
+        writes into another's folder.
+        """
+        while True:
+            run_id = run_stamp()
+            try:
+                self.spark.sql("SELECT current_timestamp() AS STARTED").write.json(f"{self.root}/audit/{run_id}/run")
+                return run_id
+            except AnalysisException as e:
+                if e.getCondition() != "PATH_ALREADY_EXISTS":
+                    raise
+                time.sleep(0.2)
+
     def dump_rows(self, df: DataFrame, name: str, run_id: str | None = None) -> str:
         """Write rows as JSON text lines with every null shown, for audit.
 
         Each run writes under its own ``run_id`` folder: by default the
-        ``latest`` folder, which a rerun replaces, or a per-run folder such
-        as :func:`run_stamp` gives.
+        ``latest`` folder, which a rerun replaces, or a folder of its own that
+        :meth:`start_run` gives.
         """
         out = f"{self.root}/audit/{run_id or 'latest'}/{name}"
         df.write.mode("overwrite").option("ignoreNullFields", False).json(out)

@@ -64,6 +64,14 @@ def test_rebuild_state_replaces_only_that_state(spark, source):
     assert rebuilt == _rows(clean)
 
 
+def test_rebuild_state_starts_from_an_empty_lake(spark, source):
+    rebuilt = _rows(workflow.rebuild_state(spark, source, 25))
+    lake = Lake.for_source(spark, source)
+    for e in S.ENTITIES:
+        assert lake.read_entity(e.name, e).select("_STATE").distinct().collect() == [(25,)]
+    assert rebuilt == _rows(workflow.clean_demographic(spark, source).filter("_STATE = 25")) != []
+
+
 def _forget_tables(lake):
     """Leaves only the files, as the next session finds them when no catalog outlives a session."""
     for entity in S.ENTITIES:

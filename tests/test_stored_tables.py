@@ -12,6 +12,7 @@ import pytest
 from healthlake import schema as S
 from healthlake.plans import audit, growth, respondents, views, workflow
 from healthlake.plans.inputs import cleansed, modelled
+from healthlake.sources import lake as stored
 from healthlake.sources.lake import Lake
 
 
@@ -78,11 +79,13 @@ def test_versions_not_taken_are_set_aside(spark, source):
 
 
 def test_every_audit_keeps_its_own_dumps(spark, source, monkeypatch):
+    """The second audit starts within the same second as the first."""
+    stamps = iter(["2024_01_01_00_00_00", "2024_01_01_00_00_00", "2024_01_01_00_00_01"])
+    monkeypatch.setattr(stored, "run_stamp", lambda: next(stamps))
     lake = Lake.for_source(spark, source)
     for stamp in ("2024_01_01_00_00_00", "2024_01_01_00_00_01"):
-        monkeypatch.setattr(audit, "run_stamp", lambda: stamp)
         audit.audit_cleansing(spark, source)
         before = spark.read.text(f"{lake.root}/audit/{stamp}/tobacco_use/before")
         assert before.where("value LIKE '%:null%'").count() > 0
     folders = os.listdir(f"{lake.root}/audit".removeprefix("file:"))
-    assert {"2024_01_01_00_00_00", "2024_01_01_00_00_01"} <= set(folders)
+    assert {"2024_01_01_00_00_00", "2024_01_01_00_00_01"} == set(folders)
