@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from healthlake.llm import decontaminate, licences, mixing, quality, rules, simhash, substrings, toxicity, warc
+from healthlake.llm import chosen_path, decontaminate, licences, mixing, quality, rules, simhash, substrings, toxicity, warc
 from healthlake.llm.common import saved, scratch_path
 
 
@@ -39,6 +39,12 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def similar_document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group of every document by the similarity of its shingles, and whether it is the one to keep."""
+    groups = chosen_path.similar_documents(_table(spark, source_dir, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
 def find_benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of every document repeat benchmark passages, and of which items."""
     found = decontaminate.find_contamination(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
