@@ -44,6 +44,8 @@ LEVELS = 6
 AGREEING = 80
 #: Bytes of full sets that one task compares; larger families are split, and every pair of parts is compared.
 PART_BYTES = 1 << 25
+#: Size of the bitmap that tells which texts may belong to a family: 16 MB, sent to every task.
+BITMAP_BITS = 1 << 27
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _RANDOM = np.random.default_rng(42)
@@ -197,6 +199,20 @@ def seeming_links(sets: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionAll, [found, *families])
 
 
+def _maybe_in(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``key``, a hash, is not in ``wanted``.
+
+    One bit stands for many hashes, so some rows stay for nothing; the more
+    hashes are wanted, the more.  What it saves is sending all rows to a join.
+    """
+    bit = F.pmod(F.col(key), F.lit(BITMAP_BITS)) + 1
+    bitmap = wanted.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    at = F.bitmap_bit_position(bit)
+    octet = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.join(F.broadcast(bitmap), F.bitmap_bucket_number(bit) == F.col("bucket"))
+    return found.where(F.getbit(octet, F.pmod(at, F.lit(8)).cast("int")) == 1).drop("bucket", "bits")
+
+
 def confirmed_links(families: DataFrame, docs: DataFrame) -> DataFrame:
     """Edges (a, b) that connect all alike sets of each family, judged by their full shingles.
 
@@ -210,7 +226,7 @@ def confirmed_links(families: DataFrame, docs: DataFrame) -> DataFrame:
     pieces = dealt.groupBy("set", "text_hash", "doc_id").agg(F.collect_set(F.xxhash64("family", F.least("mine", "other"), F.greatest("mine", "other"))).alias("nodes"))
     texts = docs.select(F.xxhash64("text").alias("text_hash"), "doc_id", "text")
     full = F.arrow_udf(lambda t: pa.array([shingle_set(x.as_py()).tobytes() for x in t.cast(pa.binary())], pa.binary()), "binary")
-    rows = join_on(texts, pieces, ["text_hash", "doc_id"]).select("set", full("text").alias("hashes"), "nodes")
+    rows = join_on(_maybe_in(texts, families, "text_hash"), pieces, ["text_hash", "doc_id"]).select("set", full("text").alias("hashes"), "nodes")
     rows = rows.select("set", "hashes", F.explode("nodes").alias("node"))
     return rows.repartition("node").sortWithinPartitions("node").mapInArrow(_compare_sets, "a long, b long").where("a <> b").distinct()
 

@@ -74,3 +74,9 @@ def test_connecting_groups_equals_all_pairs():
                 if groups[i] == groups[j] and abs(value[i] - value[j]) <= 3:
                     plain[plain == max(plain[i], plain[j])] = min(plain[i], plain[j])
         assert (parent == plain).all()
+
+
+def test_the_bitmap_keeps_every_wanted_row(spark):
+    rows = spark.range(20_000).selectExpr("id", "xxhash64(id) AS hash")
+    kept = {r["id"] for r in C._maybe_in(rows, rows.where("id % 100 = 7"), "hash").collect()}
+    assert set(range(7, 20_000, 100)) <= kept and len(kept) < 220
