@@ -84,17 +84,16 @@ def minwise_tokens(hashes: np.ndarray) -> np.ndarray:
 
 
 def _described(texts: pa.Array) -> pa.Array:
-    """Size, identifier, minwise tokens and their last bytes of every text's shingle set."""
+    """Of every text's shingle set: its size, its identifier, the first node in each branch, and a byte of each token."""
     rows = []
     for text in texts.cast(pa.binary()):
         hashes = shingle_set(text.as_py())
         tokens = minwise_tokens(hashes)
-        rows.append((len(hashes), xxhash.xxh3_64_intdigest(hashes) - (1 << 63), tokens.astype(">u4").tobytes(), tokens.astype(np.uint8).tobytes()))
-    size, key, tokens, marks = zip(*rows) if rows else [()] * 4
-    return pa.StructArray.from_arrays(
-        [pa.array(size, pa.int64()), pa.array(key, pa.int64()), pa.array(tokens, pa.binary()), pa.array(marks, pa.binary())],
-        ["size", "set", "tokens", "marks"],
-    )
+        roots = [place << 32 | token for place, token in enumerate(tokens[:TREES * BRANCHES].tolist())]
+        rows.append((len(hashes), xxhash.xxh3_64_intdigest(hashes) - (1 << 63), roots, tokens.astype(np.uint8).tobytes()))
+    columns = zip(*rows) if rows else [()] * 4
+    kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())
+    return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["size", "set", "roots", "marks"])
 
 
 def connect(groups: np.ndarray, alike: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
@@ -172,17 +171,16 @@ def _compare_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield _edges(table["set"].slice(at, to - at).to_numpy(), connect(np.zeros(to - at, np.int64), alike))
 
 
-def _children(node: Column, tokens: Column) -> Column:
-    """The nodes that a document goes to from ``node``, each by the value of another token."""
+def _children(node: Column, marks: Column) -> Column:
+    """The nodes that a document goes to from ``node``, each by a byte of another token."""
     share = TOKENS // BRANCHES
     place = lambda i: F.pmod(F.xxhash64(node), F.lit(share)).cast("int") + i * share
-    return F.array(*[F.xxhash64(node, place(i), F.substring(tokens, place(i) * 4 + 1, F.lit(4))) for i in range(BRANCHES)])
+    return F.array(*[F.xxhash64(node, place(i), F.substring(marks, place(i) + 1, F.lit(1))) for i in range(BRANCHES)])
 
 
 def seeming_links(sets: DataFrame) -> DataFrame:
-    """Edges (a, b) that connect all sets (set, tokens, marks) which seem alike."""
-    roots = F.flatten(F.array(*[_children(F.lit(tree).cast("long"), F.col("tokens")) for tree in range(TREES)]))
-    rows = sets.select("set", F.explode(roots).alias("node"), F.lit(None).cast("long").alias("above"))
+    """Edges (a, b) that connect all sets (set, roots, marks) which seem alike."""
+    rows = sets.select("set", F.explode("roots").alias("node"), F.lit(None).cast("long").alias("above"))
     small, families = [], []
     for level in range(1, LEVELS + 1):
         rows = saved(rows, "nodes")
@@ -193,7 +191,7 @@ def seeming_links(sets: DataFrame) -> DataFrame:
             break
         within = rows.select("set", "node").join(large.drop("above"), "node")
         families.append(within.where("family").select(F.col("set").alias("a"), F.col("lowest").alias("b")))
-        rows = within.where("NOT family").join(sets, "set").select("set", F.explode(_children(F.col("node"), F.col("tokens"))).alias("node"), F.col("n").alias("above"))
+        rows = within.where("NOT family").join(sets, "set").select("set", F.explode(_children(F.col("node"), F.col("marks"))).alias("node"), F.col("n").alias("above"))
     members = reduce(DataFrame.unionAll, small).join(sets.select("set", "marks"), "set")
     found = members.repartition("node").sortWithinPartitions("node").mapInArrow(_compare_nodes, "a long, b long")
     return reduce(DataFrame.unionAll, [found, *families])
@@ -239,13 +237,13 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     linked to nothing, not even to each other; repeated rows have the same
     result; a group in which every doc_id is null has a null id.
     """
-    described = F.arrow_udf(_described, "struct<size: long, set: long, tokens: binary, marks: binary>")
+    described = F.arrow_udf(_described, "struct<size: long, set: long, roots: array<long>, marks: binary>")
     rows = saved(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), described("text").alias("d")).select("doc_id", "text_hash", "d.*"), "shingle-sets")
     known = rows.where("size > 0")
     sets = known.groupBy("set").agg(
         F.min("doc_id").alias("lowest"), F.min(F.struct("text_hash", "doc_id")).alias("sample"), F.first("size").alias("size"),
     )
-    distinct = saved(known.select("set", "tokens", "marks").dropDuplicates(["set"]), "distinct-sets")
+    distinct = saved(known.select("set", "roots", "marks").dropDuplicates(["set"]), "distinct-sets")
     seeming = connected_components(seeming_links(distinct))
     families = seeming.join(sets, F.col("node") == F.col("set")).select("set", F.col("root").alias("family"), "size", "sample.*")
     roots = connected_components(confirmed_links(saved(families, "families"), docs)).withColumnRenamed("node", "set")
