@@ -19,7 +19,7 @@ FACTORS = ("SMOKE100", "USENOW3", "SEATBELT", "FLUSHOT6", "MARITAL", "EDUCA", "E
 OUTCOMES = S.HEALTH_STATUS.answers
 
 
-def _answer(c: str) -> Column:
+def answer_code(c: str) -> Column:
     """A question's code, or null where it says that there is no answer."""
     return F.when(~whole(c).isin(*NO_ANSWER.get(c, S.UNSURE_OR_REFUSED)), whole(c))
 
@@ -50,7 +50,7 @@ def risk_factor_associations(spark: SparkSession, source_dir: str) -> DataFrame:
     year, factor and outcome has a row, also when nobody was asked.
     """
     rows = staged(spark, source_dir, S.STAGED_YEARS).distinct()
-    answers = rows.select("YEAR", *[_answer(c).alias(c) for c in FACTORS + OUTCOMES])
+    answers = rows.select("YEAR", *[answer_code(c).alias(c) for c in FACTORS + OUTCOMES])
     by_factor = answers.unpivot(["YEAR", *OUTCOMES], list(FACTORS), "FACTOR", "FACTOR_CODE").where("FACTOR_CODE IS NOT NULL")
     counted = by_factor.groupBy("YEAR", "FACTOR", "FACTOR_CODE", *OUTCOMES).agg(F.count(F.lit(1)).alias("n"))
     pairs = counted.unpivot(["YEAR", "FACTOR", "FACTOR_CODE", "n"], list(OUTCOMES), "OUTCOME", "OUTCOME_CODE").where("OUTCOME_CODE IS NOT NULL")

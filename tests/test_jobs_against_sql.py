@@ -15,7 +15,7 @@ import pytest
 
 from healthlake import schema as S
 from healthlake.plans.inputs import cleansed
-from healthlake.plans import analyses, audit, checks, explore, factors, fieldwork, growth, labels, pairs, respondents, states, views, workflow
+from healthlake.plans import analyses, audit, breaks, checks, combinations, explore, factors, fieldwork, growth, labels, pairs, respondents, states, views, workflow
 from healthlake.streaming import jobs as streaming
 
 JOBS = [
@@ -26,6 +26,8 @@ JOBS = [
     (factors.adjusted_smoking_by_state, factors.ADJUSTED_SMOKING_BY_STATE_SQL),
     (factors.risk_factor_associations, factors.RISK_FACTOR_ASSOCIATIONS_SQL),
     (views.publish_stored, views.PUBLISH_STORED_SQL),
+    (combinations.risk_combinations, combinations.RISK_COMBINATIONS_SQL),
+    (breaks.find_answer_breaks, breaks.FIND_ANSWER_BREAKS_SQL),
     (checks.respondent_history, checks.RESPONDENT_HISTORY_SQL),
     (workflow.stage_survey_years, workflow.STAGE_SURVEY_YEARS_SQL),
     (workflow.model_member, workflow.MODEL_MEMBER_SQL),
