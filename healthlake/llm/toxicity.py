@@ -25,8 +25,8 @@ START_BIAS = -6.0
 #: Bounds of the labelled sample: texts, and their bytes together.
 TRAIN_TEXTS = 4500
 TRAIN_BYTES = 24 << 20
-#: Words found in fewer of the sampled texts are not learned: they'd only tell texts apart.
-MIN_TEXTS = 8
+#: Words found in a smaller share of the sampled texts, or in only one, are not learned: they'd only tell texts apart.
+MIN_SHARE = 1 / 560
 #: Gradients squared that every weight starts with: the larger, the slower rare features move.
 PAST = 3.0
 #: How far each touched weight is pulled back to zero at a step.
@@ -79,21 +79,24 @@ class ToxicityModel:
             score = -np.expm1(-np.bincount(text, _softplus(logit), len(starts)))
             new = [{"score": float(s), "sentences": []} for s in score]
             chance = _chance(logit)
-            for k in np.flatnonzero(chance >= OFFENDING):
-                which = int(text[k])
-                raw = texts[len(results) + which]
-                start = max(int(begins[k] - starts[which]) - 1, 0)  # less the space before the text
-                length = np.flatnonzero(buffer[begins[k] + (start == 0):] == _END)[:1]
-                sentence_text = raw[start:start + int(length[0]) + 1 if len(length) else None].decode()
-                before = len(raw[:start].decode())
-                new[which]["sentences"].append({"start": before, "end": before + len(sentence_text), "score": float(chance[k])})
+            offending = np.flatnonzero(chance >= OFFENDING)
+            if len(offending):
+                # a sentence goes up to and with its end mark, or to the end of its text, less the spaces around texts
+                first = np.maximum(begins[offending], starts[text[offending]] + 1)
+                ends = np.append(np.flatnonzero(buffer == _END), len(buffer))
+                last = np.minimum(ends[np.searchsorted(ends, first)] + 1, np.append(starts[1:], len(buffer))[text[offending]] - 1)
+                # UTF-8 bytes that begin a character; the table leaves those above 127 as they are
+                characters = np.concatenate(([0], np.cumsum((buffer & 0xC0) != 0x80)))
+                zero = characters[starts[text[offending]] + 1]
+                for which, start, end, k in zip(text[offending], characters[first] - zero, characters[last] - zero, offending):
+                    new[which]["sentences"].append({"start": int(start), "end": int(end), "score": float(chance[k])})
             results += new
         return results
 
 
-def _common(unique: np.ndarray, at: np.ndarray, sentence: np.ndarray, n: int, spread: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+def _common(unique: np.ndarray, at: np.ndarray, sentence: np.ndarray, n: int, spread: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """One example without the features that too few texts have."""
-    common = spread[unique] >= MIN_TEXTS
+    common = spread[unique] >= least
     kept = common[at]
     return unique[common], (np.cumsum(common, dtype=np.int32) - 1)[at[kept]], sentence[kept], n
 
@@ -114,7 +117,8 @@ def fit(texts: list[bytes | None], labels: list[int], seed: int = 7) -> Toxicity
             unique, at = np.unique(buckets, return_inverse=True)
             spread[unique] += 1
             examples.append((unique, at.astype(np.int32), sentence.astype(np.int32), len(begins)))
-    examples = [_common(*example, spread) for example in examples]
+    least = max(2, len(texts) * MIN_SHARE)
+    examples = [_common(*example, spread, least) for example in examples]
     for _ in range(EPOCHS if any(labels) else 0):
         for i in rng.permutation(len(examples)):
             unique, at, sentence, n = examples[i]
