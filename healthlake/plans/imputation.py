@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from healthlake import schema as S
 from healthlake.plans.inputs import cleansed
+from healthlake.sources.lake import Lake
 
 #: Answers that a donor should share, the most telling first.
 ALIKE = ("EDUCA", "EMPLOY", "_STATE", "MARITAL", "SEX")
@@ -60,4 +61,6 @@ def fill_from_donors(people: DataFrame) -> DataFrame:
 
 def fill_refused_income(spark: SparkSession, source_dir: str) -> DataFrame:
     """All cleansed respondents of 2011-2013, with refused, unsure and missing incomes filled from donors."""
-    return fill_from_donors(cleansed(spark, source_dir, S.DEMOGRAPHIC))
+    lake = Lake.for_source(spark, source_dir)
+    lake.write_table(cleansed(spark, source_dir, S.DEMOGRAPHIC), "incomes_to_fill", S.DEMOGRAPHIC.schema())
+    return fill_from_donors(lake.read_table("incomes_to_fill", S.DEMOGRAPHIC.columns))

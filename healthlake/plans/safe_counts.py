@@ -16,29 +16,50 @@ INCOME_ANSWERS = S.Entity("income", ("EDUCA", "INCOME2"))
 Cell = tuple[int | None, int | None]
 
 
-def _linked(hidden: set[Cell], cell: Cell) -> bool:
-    """Whether the hidden cells tie a cell's row to its column in another way than by the cell itself."""
-    reached, ways = {("row", cell[0])}, [c for c in hidden if c != cell]
-    while True:
-        new = {end for row, column in ways for end in (("row", row), ("column", column)) if (("row", row) in reached) != (("column", column) in reached)}
-        if not new - reached:
-            return ("column", cell[1]) in reached
-        reached |= new
+def _worked_out(hidden: set[Cell]) -> set[Cell]:
+    """The hidden cells whose number follows from the shown ones.
+
+    Every row and every column, those of the totals too, adds up.  So these
+    are the bridges of the graph whose nodes are the rows and columns and whose
+    edges are the hidden cells.
+    """
+    lines: dict[tuple[str, int | None], list] = {}
+    for row, column in hidden:
+        lines.setdefault(("row", row), []).append(((row, column), ("column", column)))
+        lines.setdefault(("column", column), []).append(((row, column), ("row", row)))
+    order, bridges = {}, set()
+
+    def visit(line, by: Cell | None) -> int:
+        """The earliest line that can be reached from here other than by ``by``."""
+        order[line] = earliest = len(order)
+        for cell, other in lines[line]:
+            if cell == by:
+                continue
+            if other in order:
+                earliest = min(earliest, order[other])
+                continue
+            reached = visit(other, cell)
+            if reached > order[line]:
+                bridges.add(cell)
+            earliest = min(earliest, reached)
+        return earliest
+
+    for line in lines:
+        if line not in order:
+            visit(line, None)
+    return bridges
 
 
 def hidden_cells(counts: dict[Cell, int]) -> set[Cell]:
     """The cells of a table with totals to hide, so that no small number can be worked out.
 
-    Every row and every column, those of the totals too, adds up, so a hidden
-    number follows from the shown ones exactly if it is a bridge in the graph
-    whose nodes are the rows and columns and whose edges are the hidden cells.
     Starts with everything hidden and shows all cells that it can, totals and
     large numbers first.
     """
     small = {cell for cell, n in counts.items() if 1 <= n <= SMALL}
     hidden = set(counts) if small else set()
     for cell in sorted(hidden - small, key=lambda c: (-(c[0] is None) - (c[1] is None), -counts[c], str(c))):
-        if all(_linked(hidden - {cell}, s) for s in small):
+        if not small & _worked_out(hidden - {cell}):
             hidden.remove(cell)
     return hidden
 

@@ -63,8 +63,9 @@ def test_without_donors_nothing_is_filled(spark, folder):
     assert {tuple(r)[3:] for r in imputation.fill_from_donors(nobody).collect()} == {(None,) * 4}
 
 
-@pytest.mark.parametrize("bucket", [256, 8])
-def test_copied_interviews_equal_a_full_comparison(spark, folder, monkeypatch, bucket):
+@pytest.mark.parametrize("name, bucket", [("sf01", 100), ("odd", 256)])
+def test_copied_interviews_equal_a_full_comparison(spark, request, monkeypatch, name, bucket):
+    folder = request.getfixturevalue(name)
     monkeypatch.setattr(copied, "BUCKET", bucket)
     found = {(r["_STATE"], r["YEAR"], r["SEQNO"]): r for r in copied.find_copied_interviews(spark, folder).collect()}
     rows = distinct_interviews(spark, folder).toPandas()
@@ -76,5 +77,5 @@ def test_copied_interviews_equal_a_full_comparison(spark, folder, monkeypatch, b
             for j in np.flatnonzero((equal >= 22) & (people != people[i])):
                 pair = int(state), int(year), int(people[i]), int(people[j])
                 alike[pair] = max(alike.get(pair, 0), int(equal[j]))
-    assert set(found) == {p[:3] for p in alike}
+    assert alike and set(found) == {p[:3] for p in alike}
     assert all(alike[(*key, r["OTHER_SEQNO"])] == r["EQUAL_ANSWERS"] for key, r in found.items())
