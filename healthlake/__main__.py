@@ -15,11 +15,17 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from healthlake.plans import analyses, audit, checks, explore, factors, fieldwork, growth, labels, pairs, respondents, risk, states, views, workflow
+from healthlake.plans import (
+    analyses, audit, breaks, checks, combinations, copied, explore, factors, fieldwork, growth, imputation, labels, margins,
+    pairs, respondents, risk, safe_counts, states, views, weights, workflow,
+)
 from healthlake.sources.extracts import FORMAT_SETTING
 from healthlake.streaming import jobs as streaming
 
-JOB_MODULES = (workflow, checks, explore, pairs, analyses, views, states, fieldwork, factors, labels, respondents, audit, growth, risk, streaming)
+JOB_MODULES = (
+    workflow, checks, explore, pairs, analyses, views, states, fieldwork, factors, labels, respondents, audit, growth, risk, streaming,
+    weights, margins, safe_counts, combinations, breaks, imputation, copied,
+)
 
 
 def find_job(name: str):
