@@ -119,16 +119,17 @@ def trained_text(segments: Column, template: Template = Template()) -> Column:
 
 
 def read_back(formatted: DataFrame, template: Template = Template()) -> DataFrame:
-    """Digests of formatted conversations, taken from the output alone.
+    """Turn counts and digests of formatted conversations, taken from the output alone.
 
     turns_sha256 covers role, line feed, text, line feed of every turn as
     parsed from the formatted text; the loss columns cover the text that the
     mask trains on.
     """
-    turns = F.array_join(F.transform(parse(F.col("formatted"), template), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    return formatted.select("conv_id", "n_turns", turns.alias("turns"), trained_text(F.col("segments"), template).alias("loss"), "formatted", "valid").select(
-        "conv_id", "n_turns",
-        F.sha2("turns", 256).alias("turns_sha256"),
+    parsed = formatted.select("conv_id", parse(F.col("formatted"), template).alias("parsed"), trained_text(F.col("segments"), template).alias("loss"), "formatted", "valid")
+    turns = F.array_join(F.transform("parsed", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return parsed.select(
+        "conv_id", F.size("parsed").cast("long").alias("n_turns"),
+        F.sha2(turns, 256).alias("turns_sha256"),
         F.length("loss").cast("long").alias("loss_chars"),
         F.sha2("loss", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
