@@ -32,10 +32,9 @@ def _check_filled(people, filled):
         most = max((n for n in range(6) if first(p, n) in keys), default=None)
         wanted[p["_STATE"], p["SEQNO"], p["INCOME2"], None if 1 <= p["INCOME2"] <= 8 else most] += 1
     assert wanted == Counter((f["_STATE"], f["SEQNO"], f["INCOME2"], f["MATCHED"]) for f in filled)
-    by_key, uses = defaultdict(list), Counter()
+    by_key, served = defaultdict(list), Counter()
     for p in people:
         by_key[p["_STATE"], p["SEQNO"], p["INCOME2"]].append(p)
-    rows_in, served = Counter(), Counter()
     for f in filled:
         if f["MATCHED"] is None:
             assert f["DONOR_SEQNO"] is None and f["FILLED_INCOME2"] == (f["INCOME2"] if 1 <= f["INCOME2"] <= 8 else None)
@@ -45,17 +44,17 @@ def _check_filled(people, filled):
         fitting = [c for c in classes if f["FILLED_INCOME2"] in incomes.get((c, *donor), ())]
         assert fitting
         if len(classes) == 1:
-            rows_in[fitting[0]] += 1
             served[fitting[0], donor] += 1
-    assert all(n <= math.ceil(sum(1 for p in people if not 1 <= p["INCOME2"] <= 8 and first(p, len(c)) == c) / len(keys[c])) for (c, _), n in served.items())
+    to_fill = Counter(first(p, n) for p in people if not 1 <= p["INCOME2"] <= 8 for n in range(6))
+    assert all(n <= math.ceil(to_fill[c] / len(keys[c])) for (c, _), n in served.items())
 
 
 def test_incomes_come_from_the_most_similar_donors(spark, folder):
-    people = cleansed(spark, folder, S.DEMOGRAPHIC)
-    filled = imputation.fill_refused_income(spark, folder)
-    _check_filled(people.collect(), filled.collect())
-    shuffled = imputation.fill_from_donors(people.repartition(5, "WEIGHT2"))
-    assert sorted(map(str, shuffled.collect())) == sorted(map(str, filled.collect()))
+    people = cleansed(spark, folder, S.DEMOGRAPHIC).collect()
+    filled = imputation.fill_refused_income(spark, folder).collect()
+    _check_filled(people, filled)
+    shuffled = imputation.fill_from_donors(spark.createDataFrame(people[::-1], S.DEMOGRAPHIC.schema()))
+    assert sorted(map(str, shuffled.collect())) == sorted(map(str, filled))
 
 
 def test_without_donors_nothing_is_filled(spark, folder):
