@@ -4,7 +4,7 @@ Plain rules reject texts that are too short or repeat themselves.  The rest is
 judged by how unusual its statistics are among texts of its language and
 source: a minimum-covariance-determinant (MCD) estimate gives a centre and a
 covariance that outliers can't pull, and a text too many standard distances
-(Mahalanobis) away is rejected.
+(Mahalanobis) away is rejected.  Small groups lean on the estimate of all texts.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ STEPS = 4
 MAX_DISTANCE = 40.0
 #: Median of the squared distance of normal data in four dimensions (chi-square).
 NORMAL_MEDIAN = 3.3567
-#: Groups with fewer texts are judged together.
-MIN_GROUP = 200
+#: How many texts of its own a group needs for its estimate to count as much as that of all texts.
+PRIOR_TEXTS = 200
 #: The statistic vector, with the least spread (standard deviation) that counts
 #: as such: where nearly all texts have the same value, small steps aren't odd.
 STATISTICS = {"log_words": 0.5, "word_length": 0.5, "symbol_share": 0.3, "dup_line_share": 0.15}
@@ -94,27 +94,29 @@ def _vector() -> dict[str, Column]:
     }
 
 
-def _moments(names: list[str]) -> list[Column]:
+def _moments(spreads: dict[str, float]) -> list[Column]:
+    """Means and covariances.
+
+    The least spread of every statistic is added to the diagonal, which keeps
+    the matrix regular where a statistic is constant.
+    """
+    names = list(spreads)
     means = [F.avg(a).alias(f"mean_{a}") for a in names]
-    covariances = [F.covar_pop(a, b).alias(f"cov_{a}_{b}") for i, a in enumerate(names) for b in names[: i + 1]]
+    covariances = [(F.covar_pop(a, b) + (spreads[a] ** 2 if a == b else 0.0)).alias(f"cov_{a}_{b}") for a, b in _pairs(names)]
     return means + covariances
 
 
-def _factored(groups: DataFrame, keys: list[str], spreads: dict[str, float]) -> DataFrame:
-    """Cholesky factor of each group's covariance, and the log of its determinant.
+def _pairs(names: list[str]) -> list[tuple[str, str]]:
+    """The entries of a lower triangular matrix, row by row."""
+    return [(a, b) for i, a in enumerate(names) for b in names[: i + 1]]
 
-    The least spread of every statistic is added to the diagonal, which keeps
-    the matrix regular where a statistic is constant.
-    """
-    names, done = list(spreads), []
-    for i, a in enumerate(names):
-        for j, b in enumerate(names[: i + 1]):
-            value = F.col(f"cov_{a}_{b}") + (F.lit(spreads[a] ** 2) if i == j else 0)
-            value = reduce(lambda v, c: v - F.col(f"l_{a}_{c}") * F.col(f"l_{b}_{c}"), names[:j], value)
-            groups = groups.withColumn(f"l_{a}_{b}", F.sqrt(value) if i == j else value / F.col(f"l_{b}_{b}"))
-            done.append(f"l_{a}_{b}")
-    log_det = 2 * reduce(lambda x, y: x + y, [F.log(f"l_{a}_{a}") for a in names])
-    return groups.select(*keys, *[f"mean_{a}" for a in names], *done, log_det.alias("log_det"))
+
+def _factored(groups: DataFrame, names: list[str]) -> DataFrame:
+    """Adds the Cholesky factor of each group's covariance, and the log of its determinant."""
+    for a, b in _pairs(names):
+        value = reduce(lambda v, c: v - F.col(f"l_{a}_{c}") * F.col(f"l_{b}_{c}"), names[:names.index(b)], F.col(f"cov_{a}_{b}"))
+        groups = groups.withColumn(f"l_{a}_{b}", F.sqrt(value) if a == b else value / F.col(f"l_{b}_{b}"))
+    return groups.withColumn("log_det", 2 * reduce(lambda x, y: x + y, [F.log(f"l_{a}_{a}") for a in names]))
 
 
 def _distance(rows: DataFrame, names: list[str]) -> DataFrame:
@@ -125,8 +127,8 @@ def _distance(rows: DataFrame, names: list[str]) -> DataFrame:
     return rows.withColumn("distance", reduce(lambda x, y: x + y, [F.col(f"z_{a}") * F.col(f"z_{a}") for a in names]))
 
 
-def robust_distances(rows: DataFrame, keys: list[str], spreads: dict[str, float]) -> DataFrame:
-    """Adds ``distance`` to ``rows``: how far each lies from the core of its group.
+def robust_estimates(rows: DataFrame, keys: list[str], spreads: dict[str, float]) -> DataFrame:
+    """Centre (mean_*) and covariance (cov_*) of the core of each group, and its size ``n``.
 
     Two starts (all rows; rows near the coordinate-wise medians) are refined
     side by side: estimate, keep the closest ``CORE_SHARE`` of the rows,
@@ -146,15 +148,37 @@ def robust_distances(rows: DataFrame, keys: list[str], spreads: dict[str, float]
     for _ in range(STEPS):
         limits = current.groupBy(*by).agg(F.percentile_approx("distance", CORE_SHARE).alias("limit"))
         core = join_on(current, limits, by).where(F.col("distance") <= F.col("limit"))
-        estimate = saved(_factored(core.groupBy(*by).agg(*_moments(names)), by, spreads), "outlier-estimate")
+        estimate = saved(_factored(core.groupBy(*by).agg(*_moments(spreads)), names), "outlier-estimate")
         current = _distance(join_on(both.drop("distance"), estimate, by), names).select(*by, *names, "distance")
-    middle = current.groupBy(*by).agg(F.percentile_approx("distance", 0.5).alias("middle"))
+    middle = current.groupBy(*by).agg(F.percentile_approx("distance", 0.5).alias("middle"), F.count("*").alias("n"))
     final = join_on(estimate, middle, by)
-    best = saved(final.groupBy(*keys).agg(F.min_by(F.struct(*[c for c in final.columns if c not in by]), F.struct("log_det", "start")).alias("best")), "outlier-best")
-    placed = join_on(rows, best, keys, "left").select(*rows.columns, "best.*")
-    # the core is narrower than the whole: scale so that the median distance is that of normal data, never up
-    scale = F.greatest(F.col("middle") / NORMAL_MEDIAN, F.lit(1.0))
-    return _distance(placed, names).select(*rows.columns, (F.col("distance") / scale).alias("distance"))
+    best = final.groupBy(*keys).agg(F.min_by(F.struct(*[c for c in final.columns if c not in by]), F.struct("log_det", "start")).alias("best"))
+    # the core is narrower than the whole: widen so that the median distance is that of normal data, never narrow
+    scale = F.greatest(F.col("best.middle") / NORMAL_MEDIAN, F.lit(1.0))
+    return best.select(
+        *keys, "best.n", *[f"best.mean_{a}" for a in names], *[(F.col(f"best.cov_{a}_{b}") * scale).alias(f"cov_{a}_{b}") for a, b in _pairs(names)]
+    )
+
+
+def robust_distances(rows: DataFrame, keys: list[str], spreads: dict[str, float], prior: float = PRIOR_TEXTS) -> DataFrame:
+    """Adds ``distance`` to ``rows``: how far each lies from the core of its group.
+
+    A group's estimate is averaged with that of all rows, which counts as much
+    as ``prior`` rows of the group: a few rows say little about how far their
+    like can spread, and the more there are, the more they speak for themselves.
+    """
+    names = list(spreads)
+    # every row counts in its own group and in the group null, which holds all
+    grouped = rows.select(*names, F.explode(F.array(F.struct(*keys), F.lit(None))).alias("peers"))
+    estimates = saved(robust_estimates(grouped, ["peers"], spreads), "outlier-estimates")
+    values = [f"mean_{a}" for a in names] + [f"cov_{a}_{b}" for a, b in _pairs(names)]
+    overall = estimates.where("peers is null").select(F.struct(*values)).scalar()
+    own = F.col("n") / (F.col("n") + prior)
+    blended = estimates.where("peers is not null").withColumn("overall", overall).select(
+        *[F.col(f"peers.{k}").alias(k) for k in keys], *[(own * F.col(v) + (1 - own) * F.col(f"overall.{v}")).alias(v) for v in values]
+    )
+    factors = saved(_factored(saved(blended, "outlier-blends"), names), "outlier-factors")
+    return _distance(join_on(rows, factors, keys), names).select(*rows.columns, "distance")
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -164,17 +188,16 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     than half of its words lie in repeated three-word windows.  The others are
     kept unless their statistics lie too far from their group.  Null and empty
     texts fail the base rules; null languages and sources are groups like any
-    other; repeated rows are judged alike.  Languages and sources with too few
-    texts are judged together, and an empty table gives an empty result.
+    other; repeated rows are judged alike.  The fewer texts a group has, the
+    more it is judged by what is usual in all groups.  An empty table gives an
+    empty result.
     """
     counts = text_statistics(docs)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     counts = saved(counts.withColumn("base_failed", failed), "text-statistics")
     rest = counts.where("not base_failed").withColumns(_vector())
-    sizes = rest.groupBy("lang", "source").agg((F.count("*") < MIN_GROUP).alias("small"))
-    rest = join_on(rest, sizes, ["lang", "source"]).withColumn("peers", F.when(~F.col("small"), F.struct("lang", "source")))
-    judged = robust_distances(rest, ["peers"], STATISTICS)
+    judged = robust_distances(rest, ["lang", "source"], STATISTICS)
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    return judged.select(*columns, (F.coalesce("distance", F.lit(0.0)) <= MAX_DISTANCE).alias("kept"), "distance").unionByName(
+    return judged.select(*columns, (F.col("distance") <= MAX_DISTANCE).alias("kept"), "distance").unionByName(
         counts.where("base_failed").select(*columns, F.lit(False).alias("kept"), F.lit(None).cast("double").alias("distance"))
     )
