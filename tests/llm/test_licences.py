@@ -1,6 +1,6 @@
 import textwrap
 
-from healthlake.llm.licences import SENTENCES, scan_licences
+from healthlake.llm.licences import NOTICE_RULES, RULES, SENTENCES, scan_licences
 
 MIT = (
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), "
@@ -59,7 +59,7 @@ def test_standard_notices_are_found_however_they_are_wrapped(spark):
         "MIT": MIT.split("\n"), "Apache-2.0": [APACHE], "GPL-3.0-or-later": [GPL_3, NO_WARRANTY], "GPL-2.0-or-later": [GPL_2, NO_WARRANTY], "BSD-2-Clause": BSD_2,
     }
     cases = [(name, parts) for name, parts in notices.items()]
-    cases += [("BSD-3-Clause", (*BSD_2, BSD_NAMES.format(name))) for name in ("the copyright holder", "Example Inc.")]
+    cases += [("BSD-3-Clause", (*BSD_2, BSD_NAMES.format(name))) for name in ("the copyright holder", "Example Inc.", "Example Inc. and friends " * 20)]
     texts, expected = [], []
     for name, parts in cases:
         for width, before in ((10_000, ""), (79, ""), (72, " * "), (40, "# ")):
@@ -70,6 +70,26 @@ def test_standard_notices_are_found_however_they_are_wrapped(spark):
     assert [found[i][0] for i in range(len(texts))] == expected
 
 
+def test_known_licences(spark):
+    assert len({licence for licence, _ in NOTICE_RULES + RULES}) >= 30
+    texts = {
+        "AGPL-3.0-or-later": GPL_3.replace("GNU General", "GNU Affero General"),
+        "LGPL-2.1-or-later": GPL_2.replace("program", "library").replace("GNU General", "GNU Lesser General").replace("version 2", "version 2.1"),
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this\nfile, You can obtain one.",
+        "CC-BY-NC-SA-4.0": "A header\nThis work is licensed under a Creative Commons\nAttribution-NonCommercial-ShareAlike 4.0 International License\nand a line below",
+        "BSL-1.0": "// Distributed under the Boost Software License, Version 1.0.\n// (See accompanying file)",
+        "CC0-1.0": "Licensed under CC0 1.0",
+    }
+    found = _found(spark, *texts.values())
+    assert [found[i][0] for i in range(len(texts))] == [[name] for name in texts]
+
+
+def test_long_texts_of_sentence_beginnings(spark):
+    """Time grows with the text only, also where every line begins a known sentence."""
+    text = "neither the name of\n" * 20_000 + "this\n" * 50_000 + "this program\nLicensed under the MIT License.\n" * 5_000
+    assert _found(spark, text)[0] == (["MIT"], ["MIT notice"] * 5_000)
+
+
 def test_odd_rows(spark, odd_documents, no_documents):
     rows = scan_licences(odd_documents).collect()
     assert len(rows) == odd_documents.count() and all(r.licences == [] for r in rows)
