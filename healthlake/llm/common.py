@@ -40,9 +40,11 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 def row_key(df: DataFrame) -> Column:
     """128 bits over all columns of a row: equal for rows that repeat exactly.
 
-    Hashing skips nulls, so where they stand is hashed too.
+    Hashing skips nulls, so where they stand is hashed too.  Maps can't be
+    hashed and count by their JSON, in which the order of the keys matters.
     """
     columns = [df[c] if "." not in c else df[f"`{c}`"] for c in df.columns]
+    columns = [F.when(c.isNotNull(), F.to_json(F.struct(c), {"ignoreNullFields": "false"})) if "map<" in kind else c for c, (_, kind) in zip(columns, df.dtypes)]
     nulls = F.concat(*[F.when(c.isNull(), "0").otherwise("1") for c in columns])
     return F.struct(F.xxhash64(nulls, *columns).alias("a"), F.xxhash64(F.lit(1), nulls, *columns).alias("b"))
 
