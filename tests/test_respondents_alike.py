@@ -7,11 +7,13 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from healthlake import schema as S
 from healthlake.plans import copied, imputation
 from healthlake.plans.inputs import cleansed
 from healthlake.plans.states import distinct_interviews
+from healthlake.sources.lake import Lake
 
 
 @pytest.fixture(params=["sf001", "odd"])
@@ -78,3 +80,11 @@ def test_copied_interviews_equal_a_full_comparison(spark, request, monkeypatch,
                 alike[pair] = max(alike.get(pair, 0), int(equal[j]))
     assert alike and set(found) == {p[:3] for p in alike}
     assert all(alike[(*key, r["OTHER_SEQNO"])] == r["EQUAL_ANSWERS"] for key, r in found.items())
+
+
+def test_only_buckets_too_large_for_a_task_are_stored(spark, sf001, monkeypatch):
+    """Storing every bucket takes several times the room of the interviews."""
+    found = {tuple(r)[:3] for r in copied.find_copied_interviews(spark, sf001).collect()}
+    assert not Lake.for_source(spark, sf001).holds("answer_buckets_1")
+    monkeypatch.setattr(copied, "BLOCK", 4)
+    assert found == {tuple(r)[:3] for r in copied.find_copied_interviews(spark, sf001).collect()}
