@@ -63,13 +63,14 @@ def write_clean(lake: Lake, modelled_rows: DataFrame, entity: S.Entity, table: s
     name = table or entity.name
     clean = fill_answers(modelled_rows, entity) if nulls_only else cleanse(modelled_rows, entity, metric_height)
     if states is None:
-        lake.write_table(clean, name, entity.schema())
+        # The modelled rows are stored by state, so they are written where they are read.
+        lake.write_table(clean, name, entity.schema(), balance=False)
     else:
         lake.replace_partitions(clean, name, entity.schema(), states)
     stored = lake.read_entity(name, entity)
     if dump:
-        lake.dump_rows(modelled_rows, f"{name}/before", run_id)
-        lake.dump_rows(stored, f"{name}/after", run_id)
+        lake.dump_rows(modelled_rows, f"{name}/before", run_id, "gzip")
+        lake.dump_rows(stored, f"{name}/after", run_id, "gzip")
     if states is None:
         lake.write_table(entity_key_check(stored, name), f"key_check_{name}", partition_by=())
     return stored

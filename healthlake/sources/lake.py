@@ -255,13 +255,14 @@ class Lake:
                     raise
                 time.sleep(0.2)
 
-    def dump_rows(self, df: DataFrame, name: str, run_id: str | None = None) -> str:
+    def dump_rows(self, df: DataFrame, name: str, run_id: str | None = None, compression: str = "none") -> str:
         """Write rows as JSON text lines with every null shown, for audit.
 
         Each run writes under its own ``run_id`` folder: by default the
         ``latest`` folder, which a rerun replaces, or a folder of its own that
-        :meth:`start_run` gives.
+        :meth:`start_run` gives.  Text takes many times the room of a table, so
+        dumps of whole tables are best compressed (``gzip``).
         """
         out = f"{self.root}/audit/{run_id or 'latest'}/{name}"
-        df.write.mode("overwrite").option("ignoreNullFields", False).json(out)
+        df.write.mode("overwrite").option("ignoreNullFields", False).option("compression", compression).json(out)
         return out

@@ -89,3 +89,12 @@ def test_every_audit_keeps_its_own_dumps(spark, source, monkeypatch):
         assert before.where("value LIKE '%:null%'").count() > 0
     folders = os.listdir(f"{lake.root}/audit".removeprefix("file:"))
     assert {"2024_01_01_00_00_00", "2024_01_01_00_00_01"} == set(folders)
+
+
+@pytest.mark.parametrize("job, folder", [(audit.audit_cleansing, "tobacco_use/before")])
+def test_dumps_of_whole_tables_are_compressed(spark, source, job, folder):
+    job(spark, source)
+    root = f"{Lake.for_source(spark, source).root}/audit".removeprefix("file:")
+    (run,) = os.listdir(root)
+    parts = [f for f in os.listdir(f"{root}/{run}/{folder}") if f.startswith("part-")]
+    assert parts and all(f.endswith(".json.gz") for f in parts)
