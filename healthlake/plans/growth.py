@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from typing import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,7 @@ from healthlake.sources.lake import Lake
 LOADED = "LOADED"
 PARTITIONS = (LOADED, "_STATE")
 NEW_YEARS = (2014, 2015)
+_ZONE_SIZE, _ZONES = 100_000, 10_000
 
 
 def growing_lake(spark: SparkSession, source_dir: str) -> Lake:
@@ -57,25 +58,34 @@ def start_tables(lake: Lake, source_dir: str) -> None:
         lake.write_table(rows.withColumn(LOADED, first), _model_name(entity), _schema(entity), PARTITIONS)
         if entity.answers:
             stored = lake.read_table(_model_name(entity))
-            lake.write_table(cleanse(stored, entity), entity.name, _schema(entity), PARTITIONS)
+            lake.write_table(cleanse(stored, entity), entity.name, _schema(entity), PARTITIONS, balance=False)
 
     _for_each_entity(start)
 
 
+def _zone() -> Column:
+    """One of at most ``_ZONES`` groups of near sequence numbers."""
+    return F.pmod(F.floor(F.coalesce("SEQNO", F.lit(0)) / _ZONE_SIZE), F.lit(_ZONES))
+
+
 def add_year(lake: Lake, source_dir: str, year: int) -> None:
     """Bring the stored tables up to date with one more survey year.
 
     Rows that another load brought already are left out: those equal before
-    cleansing, as in a build of all years at once.
+    cleansing, as in a build of all years at once.  Equal rows have sequence
+    numbers of the same zone, so only earlier rows of the year's zones are
+    compared.
     """
+    numbers = project_entity(staged(lake.spark, source_dir, [year], S.MEMBER.columns), S.MEMBER)
+    zones = [z for z, in numbers.select(_zone()).distinct().collect()]
 
     def add(entity: S.Entity) -> None:
         model, arriving = _model_name(entity), f"arriving_{entity.name}"
         for name in {model, entity.name}:
             lake.attach(name, _schema(entity), PARTITIONS)
-        earlier = lake.read_table(model).where(F.col(LOADED) != year).select(*entity.columns)
+        earlier = lake.read_table(model).where((F.col(LOADED) != year) & _zone().isin(*zones)).select(*entity.columns)
         new = project_entity(staged(lake.spark, source_dir, [year], entity.columns), entity).subtract(earlier)
-        lake.write_table(new, arriving, entity.schema(), partition_by=())
+        lake.write_table(new, arriving, entity.schema())
         new = lake.read_table(arriving, entity.columns)
         lake.replace_load(new, model, LOADED, year)
         if entity.answers:

@@ -161,12 +161,13 @@ class Lake:
         """Replace the rows of an existing table where ``column = value`` with those of ``df``.
 
         The table is partitioned by ``column`` and then by ``_STATE``; ``df`` has
-        all columns but ``column``.
+        all columns but ``column`` and is read from a table partitioned by
+        ``_STATE``, so its rows are written where they are read.
         """
         data = ", ".join(f"`{c}`" for c in [*[c for c in df.columns if c != "_STATE"], "_STATE"])
         self.spark.sql(
             f"INSERT OVERWRITE TABLE {self.qualified(name)} PARTITION (`{column}` = {int(value)}, `_STATE`) ({data}) SELECT {data} FROM {{rows}}",
-            rows=_balanced(df, ("_STATE",)),
+            rows=df,
         )
 
     def holds(self, name: str) -> bool:

@@ -98,3 +98,10 @@ def test_dumps_of_whole_tables_are_compressed(spark, source, job, folder):
     (run,) = os.listdir(root)
     parts = [f for f in os.listdir(f"{root}/{run}/{folder}") if f.startswith("part-")]
     assert parts and all(f.endswith(".json.gz") for f in parts)
+
+
+def test_arriving_rows_are_dealt_out_by_state_once(spark, source):
+    """The modelled and the cleansed table both take them as they are stored."""
+    growth.add_survey_years(spark, source)
+    arriving = growth.growing_lake(spark, source).path("arriving_demographic").removeprefix("file:")
+    assert any(f.startswith("_STATE=") for f in os.listdir(arriving))
