@@ -88,3 +88,12 @@ def test_only_buckets_too_large_for_a_task_are_stored(spark, sf001, monkeypatch)
     assert not Lake.for_source(spark, sf001).holds("answer_buckets_1")
     monkeypatch.setattr(copied, "BLOCK", 4)
     assert found == {tuple(r)[:3] for r in copied.find_copied_interviews(spark, sf001).collect()}
+
+
+def test_donors_are_numbered_in_tasks_of_a_given_size(spark, sf001, monkeypatch):
+    people = cleansed(spark, sf001, S.DEMOGRAPHIC)
+    monkeypatch.setattr(imputation, "TASK_ROWS", 200)
+    filled = imputation.fill_from_donors(people)
+    _check_filled(people.collect(), filled.collect())
+    numbered = imputation.numbered(people, "_STATE", people.columns, 7)
+    assert {r["n"] for r in numbered.groupBy("_STATE").agg((F.max("PLACE") + 1 - F.max("SIZE")).alias("n")).collect()} == {0}
