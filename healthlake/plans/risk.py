@@ -62,10 +62,14 @@ def risk_pipeline() -> Pipeline:
     )
 
 
-def training_rows(demographic: DataFrame, tobacco: DataFrame) -> DataFrame:
+def answered_pairs(demographic: DataFrame, tobacco: DataFrame) -> DataFrame:
     """Demographic / tobacco pairs of a respondent with a yes or no ever-smoked answer."""
     answered = tobacco.filter(F.col("SMOKE100").isin(*ANSWERS_YES_NO)).select("_STATE", "SEQNO", "SMOKE100")
-    pairs = demographic.join(answered, list(S.KEY), "inner")
+    return demographic.join(answered, list(S.KEY), "inner").select("_STATE", *S.DEMOGRAPHIC.answers, "SMOKE100")
+
+
+def training_rows(pairs: DataFrame) -> DataFrame:
+    """Model inputs and label of answered pairs."""
     return features(pairs).withColumn("label", (F.col("SMOKE100") == 1).cast("double"))
 
 
@@ -78,12 +82,17 @@ def scoring_rows(staged_rows: DataFrame) -> DataFrame:
 
 
 def fit(spark: SparkSession, source_dir: str, lake: Lake) -> PipelineModel:
-    """Train on the cleansed 2011-2013 entities and save the model in the lake."""
-    train = training_rows(
+    """Train on the cleansed 2011-2013 entities and save the model in the lake.
+
+    Fitting goes over the training rows several times, so the joined answers
+    are stored first.
+    """
+    answers = answered_pairs(
         cleansed(spark, source_dir, S.DEMOGRAPHIC, years=TRAIN_YEARS),
         cleansed(spark, source_dir, S.TOBACCO_USE, years=TRAIN_YEARS),
     )
-    model = risk_pipeline().fit(train)
+    lake.write_table(answers, "smoking_risk_training", partition_by=())
+    model = risk_pipeline().fit(training_rows(lake.read_table("smoking_risk_training")))
     model.write().overwrite().save(lake.path("models/smoking_risk"))
     return model
 

@@ -12,6 +12,7 @@ from healthlake import schema as S
 from healthlake.plans import risk, states
 from healthlake.plans.inputs import cleansed
 from healthlake.sources.extracts import read_extracts
+from healthlake.sources.lake import Lake
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -88,3 +89,10 @@ def test_risk_probability_ignores_tobacco_answers(spark, sf001):
     a = risk.score(model, rows).select("SEQNO", "YEAR", "PROBABILITY")
     b = risk.score(model, altered).select("SEQNO", "YEAR", "PROBABILITY")
     assert a.exceptAll(b).count() == 0
+
+
+def test_the_model_is_fitted_on_stored_training_rows(spark, sf001):
+    """Each pass of the fit would else join the extracts again."""
+    lake = Lake.for_source(spark, sf001)
+    risk.fit(spark, sf001, lake)
+    assert lake.read_table("smoking_risk_training").where("SMOKE100 IN (1, 2)").count() > 0
