@@ -264,7 +264,7 @@ def run_workflow(spark: SparkSession, source_dir: str) -> DataFrame:
     check_keys(lake)
     run_id = lake.start_run()
     for entity in S.ANSWER_ENTITIES:
-        lake.dump_rows(lake.read_entity(entity.name, entity), entity.name, run_id)
+        lake.dump_rows(lake.read_entity(entity.name, entity), entity.name, run_id, "gzip")
     publish_views(lake)
     steps = [("stage", "staging")] + [("model and cleanse", e.name) for e in S.ENTITIES] + [("check", "key_checks")]
     frames = [

@@ -91,7 +91,7 @@ def test_every_audit_keeps_its_own_dumps(spark, source, monkeypatch):
     assert {"2024_01_01_00_00_00", "2024_01_01_00_00_01"} == set(folders)
 
 
-@pytest.mark.parametrize("job, folder", [(audit.audit_cleansing, "tobacco_use/before")])
+@pytest.mark.parametrize("job, folder", [(audit.audit_cleansing, "tobacco_use/before"), (workflow.run_workflow, "tobacco_use")])
 def test_dumps_of_whole_tables_are_compressed(spark, source, job, folder):
     job(spark, source)
     root = f"{Lake.for_source(spark, source).root}/audit".removeprefix("file:")
