@@ -32,6 +32,8 @@ from healthlake import schema as S
 
 #: Optional Spark setting naming the folder that holds the lakes.
 ROOT_SETTING = "spark.healthlake.root"
+#: Partitions, such as states, whose files a task keeps open at a time.
+_OPEN_FILES = 64
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -72,6 +74,15 @@ def _balanced(df: DataFrame, partition_by: tuple[str, ...]) -> DataFrame:
     return df.hint("rebalance", *partition_by) if partition_by else df
 
 
+def write_unsorted(spark: SparkSession) -> None:
+    """Lets a task write into many partitions side by side.
+
+    Otherwise each task sorts its rows by partition first, and a few well
+    compressed files become more rows than fit in memory and are spilled.
+    """
+    spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", _OPEN_FILES)
+
+
 @dataclass
 class Lake:
     spark: SparkSession
@@ -98,6 +109,7 @@ class Lake:
             database or f"healthlake_{tag}",
         )
         lake.ensure_database()
+        write_unsorted(spark)
         return lake
 
     # -- names -------------------------------------------------------------

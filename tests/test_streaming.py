@@ -71,3 +71,9 @@ def test_batch_and_stream_find_the_same_files_in_every_layout(spark, sf001):
     assert _rows(stream_stage_extracts(spark, landing)) == staged_rows
     averages = {r._STATE: r.ROWS for r in stream_state_tobacco(spark, landing).collect()}
     assert averages == {r._STATE: r.ROWS for r in tobacco_state_averages(cleansed(spark, landing, S.TOBACCO_USE)).collect()}
+
+
+def test_staged_rows_are_not_sorted_before_they_are_written(spark, sf001):
+    """Sorting the rows of a few well compressed files by year would spill them."""
+    stream_stage_extracts(spark, sf001)
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) > len(S.STAGED_YEARS)
